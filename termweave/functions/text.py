@@ -77,35 +77,6 @@ def drop_tokens(tokens: Column, stop_words: Iterable[str] = (), min_length: int
     return F.filter(tokens, keep)
 
 
-def count_bag(tokens: Column) -> Column:
-    """Turn an array of tokens into ``array<struct<token, n>>`` sorted by token (code points).
-
-    Sorts once and reads run lengths off the sorted array: O(L log L) per row, no shuffle.
-    Lambdas only touch their own arguments; arrays used twice sit outside lambdas, where
-    Spark evaluates a repeated expression once per row.
-    """
-    s = F.array_sort(tokens)
-    size = F.size(s)
-    idx = F.sequence(F.lit(1), F.greatest(size, F.lit(1)))
-    prev = F.concat(F.array(F.lit(None).cast("string")), F.slice(s, 1, F.greatest(size - 1, F.lit(0))))
-    marked = F.arrays_zip(s.alias("t"), prev.alias("p"), idx.alias("i"))
-    starts = F.filter(marked, lambda e: e["p"].isNull() | (e["t"] != e["p"]))
-    start_pos = F.transform(starts, lambda e: e["i"])
-    next_pos = F.concat(F.slice(start_pos, 2, F.greatest(F.size(start_pos) - 1, F.lit(0))),
-                        F.array(size + 1))
-    bag = F.zip_with(starts, next_pos, lambda e, nxt: F.struct(
-        e["t"].alias("token"), (nxt - e["i"]).cast("bigint").alias("n")))
-    empty = F.array().cast("array<struct<token:string,n:bigint>>")
-    return F.when(size > 0, bag).otherwise(empty)
-
-
-def bag_of_words(text: Column | str, stop_words: Iterable[str] = (), min_length: int = 2,
-                 alphabet: str = SPANISH_LETTERS) -> Column:
-    """Counted tokens of normalised text without stop words and short tokens."""
-    tokens = drop_tokens(space_tokens(clean_text(text, alphabet)), stop_words, min_length)
-    return count_bag(tokens)
-
-
-def bag_of_wordpunct(text: Column | str, stop_words: Iterable[str] = ()) -> Column:
-    """Counted word and punctuation tokens of raw text; case-sensitive stop words, any length."""
-    return count_bag(drop_tokens(word_punct_tokens(text), stop_words, 1))
+def bag_tokens(tokens: Column) -> Column:
+    """Tokens prepared for bagging: sorted in code-point order."""
+    return F.array_sort(tokens)

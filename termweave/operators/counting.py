@@ -75,6 +75,48 @@ def doc_wordpunct_counts(df: DataFrame, doc: str | Sequence[str], text: str,
     return toks.groupBy(*keys, "token").agg(F.count(F.lit(1)).alias("n"))
 
 
+BAG_TYPE = "array<struct<token:string,n:bigint>>"
+
+
+def with_bag(df: DataFrame, tokens: Column, out: str = "bag") -> DataFrame:
+    """Add ``out``: the row's tokens counted, as ``array<struct<token, n>>`` sorted by token.
+
+    Sorts once and reads run lengths off the sorted array: O(L log L) per row and no shuffle.
+    Array functions with lambdas are interpreted by Spark, and an array referenced inside a
+    lambda would be recomputed per element, so each intermediate array is its own projection
+    and lambdas only touch their arguments.
+    """
+    keep = [F.col(c) for c in df.columns]
+    s, n, st = "_bag_sorted", "_bag_size", "_bag_starts"
+    step = df.select(*keep, T.bag_tokens(tokens).alias(s))
+    step = step.select(*keep, s, F.size(s).alias(n))
+    prev = F.concat(F.array(F.lit(None).cast("string")),
+                    F.slice(s, 1, F.greatest(F.col(n) - 1, F.lit(0))))
+    pos = F.sequence(F.lit(1), F.greatest(F.col(n), F.lit(1)))
+    marked = F.arrays_zip(F.col(s).alias("t"), prev.alias("p"), pos.alias("i"))
+    step = step.select(*keep, n, F.filter(marked, lambda e: e["p"].isNull() | (e["t"] != e["p"]))
+                       .alias(st))
+    nxt = F.concat(F.slice(F.transform(st, lambda e: e["i"]), 2,
+                           F.greatest(F.size(st) - 1, F.lit(0))), F.array(F.col(n) + 1))
+    bag = F.zip_with(st, nxt, lambda e, x: F.struct(e["t"].alias("token"),
+                                                     (x - e["i"]).cast("bigint").alias("n")))
+    return step.select(*keep, F.when(F.col(n) > 0, bag).otherwise(F.array().cast(BAG_TYPE))
+                       .alias(out))
+
+
+def bag_of_words(df: DataFrame, text: str, stop_words: Sequence[str] = (), min_length: int = 2,
+                 out: str = "bag") -> DataFrame:
+    """Add the counted tokens of normalised text, without stop words and short tokens."""
+    tokens = T.drop_tokens(T.space_tokens(T.clean_text(F.col(text))), stop_words, min_length)
+    return with_bag(df, tokens, out)
+
+
+def bag_of_wordpunct(df: DataFrame, text: str, stop_words: Sequence[str] = (),
+                     out: str = "bag") -> DataFrame:
+    """Add the counted word and punctuation tokens of raw text (case-sensitive stop words)."""
+    return with_bag(df, T.drop_tokens(T.word_punct_tokens(F.col(text)), stop_words, 1), out)
+
+
 def row_token_counts(df: DataFrame, text: str, stop_words: Sequence[str] = (),
                      min_length: int = 2) -> DataFrame:
     """One row per input row and distinct token, keeping the row's columns.
@@ -82,10 +124,9 @@ def row_token_counts(df: DataFrame, text: str, stop_words: Sequence[str] = (),
     The text column is replaced by its cleaned form and ``token`` and ``n`` are added. Repeated
     input rows stay separate; rows without tokens give nothing. No shuffle is needed.
     """
-    cleaned = T.clean_text(F.col(text))
-    bag = T.count_bag(T.drop_tokens(T.space_tokens(cleaned), stop_words, min_length))
-    others = [F.col(c) if c != text else cleaned.alias(text) for c in df.columns]
-    return df.select(*others, F.inline(bag))
+    bagged = bag_of_words(df, text, stop_words, min_length, out="_bag")
+    others = [T.clean_text(F.col(c)).alias(c) if c == text else F.col(c) for c in df.columns]
+    return bagged.select(*others, F.inline("_bag"))
 
 
 def concat_documents(df: DataFrame, doc: str, text: str, order: Sequence[str]) -> DataFrame:

@@ -70,15 +70,10 @@ def score_texts(rows: DataFrame, weights: DataFrame, key: str | Sequence[str], g
         raise ValueError("the row key must include the group column")
     groups = weights.select(group).distinct()
     modelled = rows.join(groups, on=group, how="left_semi")
-    # Count repeated tokens inside each row first (no shuffle), then probe the weights once
-    # per distinct token of a row.
-    bag = F.inline_outer(T.count_bag(tokens))
-    per_token = modelled.select(*keys, bag).withColumnRenamed("n", "_k")
-    if token != "token":
-        per_token = per_token.withColumnRenamed("token", token)
+    occurrences = modelled.select(*keys, F.explode_outer(tokens).alias(token))
     w = weights.select(group, token, F.col(weight).cast("double").alias("_w"))
-    scored = per_token.join(w, on=[group, token], how="left")
-    contribution = F.coalesce(F.col("_w"), F.lit(0.0)) * F.coalesce(F.col("_k"), F.lit(0))
+    scored = occurrences.join(w, on=[group, token], how="left")
+    contribution = F.coalesce(F.col("_w"), F.lit(0.0))
     return scored.groupBy(*keys).agg(F.sum(contribution).alias("score"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from termweave.functions import cleaning as C
 from termweave.lake import Lake
 from termweave.operators.cleaning import ColumnDictionary, clean_table
+from termweave.operators.profiling import classify_natural_breaks
 from termweave.operators.profiling import profile_columns as profile_numeric
 from termweave.operators.ranking import top_n
 from termweave.sources.tables import source_table
@@ -252,3 +253,49 @@ def addition_rate(cohort_rows: DataFrame) -> DataFrame:
     return cohort_rows.groupBy("clase").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.col("binary_adiciones").cast("double")).alias("per_adiciones"))
+
+
+# ------------------------------------------------------------------------------ region maps
+
+BREAK_CLASSES = 5
+
+
+def region_metric(spark: SparkSession, source_dir: str, metric: str) -> DataFrame:
+    """Per-department metric joined to the region dimension and classed by natural breaks.
+
+    The metric is aggregated per department first (one small row per department), then
+    inner-joined to the cleaned region names, a fixed-size dimension that is broadcast.
+    Unmatched departments (NULL included) and regions without contracts vanish.
+    """
+    aggs = {
+        "per_adiciones": F.avg(F.col("binary_adiciones").cast("double")),
+        "total_contrato": F.sum("valor_contrato_con_adiciones"),
+        "n": F.count(F.lit(1)),
+    }
+    per_dept = cohort(spark, source_dir).groupBy("departamento_entidad") \
+        .agg(aggs[metric].alias(metric))
+    regions = region_names(spark, source_dir)
+    joined = per_dept.join(F.broadcast(regions),
+                           per_dept["departamento_entidad"] == regions["nombre_clean"], "inner")
+    out = joined.select("codigo", "nombre_clean", "geometria_wkt", metric)
+    return classify_natural_breaks(out, metric, BREAK_CLASSES)
+
+
+def region_addition_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return region_metric(spark, source_dir, "per_adiciones")
+
+
+def region_total_amount(spark: SparkSession, source_dir: str) -> DataFrame:
+    return region_metric(spark, source_dir, "total_contrato")
+
+
+def region_contract_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    return region_metric(spark, source_dir, "n")
+
+
+def natural_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct contract terms, their row counts and natural-break class (rows weigh once)."""
+    values = cohort(spark, source_dir).where(F.col("plazo_de_ejec_del_contrato").isNotNull()) \
+        .groupBy(F.col("plazo_de_ejec_del_contrato").alias("value")) \
+        .agg(F.count(F.lit(1)).alias("rows"))
+    return classify_natural_breaks(values, "value", BREAK_CLASSES, weight="rows")

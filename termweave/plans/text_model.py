@@ -261,12 +261,18 @@ def tokenize(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bag_of_words(spark: SparkSession, source_dir: str) -> DataFrame:
-    raw = K.raw_contracts(spark, source_dir)
-    return raw.select("uid", T.bag_of_words(TEXT, K.stop_list(spark, source_dir, LANG))
-                      .alias("bag"))
+    raw = K.raw_contracts(spark, source_dir).select("uid", TEXT)
+    return counting.bag_of_words(raw, TEXT, K.stop_list(spark, source_dir, LANG)).select("uid", "bag")
 
 
 def bag_of_wordpunct(spark: SparkSession, source_dir: str) -> DataFrame:
-    raw = K.raw_contracts(spark, source_dir)
-    return raw.select("uid", T.bag_of_wordpunct(TEXT, K.stop_list(spark, source_dir, LANG))
-                      .alias("bag"))
+    raw = K.raw_contracts(spark, source_dir).select("uid", TEXT)
+    return counting.bag_of_wordpunct(raw, TEXT, K.stop_list(spark, source_dir, LANG)) \
+        .select("uid", "bag")
+
+
+def class_word_frequencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Word-cloud frequencies of each product class's descriptions."""
+    from termweave.operators.wordcloud import word_frequencies
+    return word_frequencies(K.cohort(spark, source_dir), DOC, TEXT,
+                            K.stop_words(spark, source_dir, LANG))
