@@ -33,6 +33,7 @@ BOOK_PREFIX = "libros/"
 BATCH_COL = "batch_id"
 REJECT_HEADER = "header"
 REJECT_FIELDS = "field_count"
+INGESTED_FILES_SCHEMA = "file_name string, received_at timestamp, content_hash string, batch_id int"
 
 
 def landing_files(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,15 +113,20 @@ class ContractLanding:
         (df.withColumn(BATCH_COL, F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COL).parquet(path))
 
-    def ingested_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+    def ingested_files(self, spark: SparkSession) -> DataFrame | None:
         if not path_exists(spark, self.files_path):
             return None
-        return spark.read.parquet(self.files_path).where(F.col(BATCH_COL) < batch_id)
+        return spark.read.schema(INGESTED_FILES_SCHEMA).parquet(self.files_path)
+
+    def ingested_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        files = self.ingested_files(spark)
+        return None if files is None else files.where(F.col(BATCH_COL) < batch_id)
 
     def next_batch_id(self, spark: SparkSession) -> int:
-        if not path_exists(spark, self.files_path):
+        files = self.ingested_files(spark)
+        if files is None:
             return 0
-        top = spark.read.parquet(self.files_path).agg(F.max(BATCH_COL)).first()[0]
+        top = files.agg(F.max(BATCH_COL)).first()[0]
         return 0 if top is None else top + 1
 
     def new_files(self, spark: SparkSession, files: DataFrame, batch_id: int) -> DataFrame:
@@ -145,18 +151,31 @@ class ContractLanding:
         return batch_id
 
     def rows(self, spark: SparkSession) -> DataFrame:
+        """All ingested rows (with their batch id); empty before the first contract file."""
+        schema = typed_rows_schema(spark)
         if not path_exists(spark, self.rows_path):
-            return spark.createDataFrame([], typed_rows_schema(spark))
-        return spark.read.parquet(self.rows_path)
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(self.rows_path)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.quarantine_path)
+        schema = quarantine_schema(spark)
+        if not path_exists(spark, self.quarantine_path):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(self.quarantine_path)
 
 
-def typed_rows_schema(spark: SparkSession):
+def _empty_parsed(spark: SparkSession) -> DataFrame:
     empty = spark.createDataFrame([], "file_name string, received_at timestamp, "
                                   "encoding string, content binary")
-    return typed_rows(parsed_lines(with_hash(empty))).withColumn(BATCH_COL, F.lit(0)).schema
+    return parsed_lines(with_hash(empty))
+
+
+def typed_rows_schema(spark: SparkSession):
+    return typed_rows(_empty_parsed(spark)).withColumn(BATCH_COL, F.lit(0)).schema
+
+
+def quarantine_schema(spark: SparkSession):
+    return malformed(_empty_parsed(spark)).withColumn(BATCH_COL, F.lit(0)).schema
 
 
 # Extract rows rank below batch rows when load dates tie; later arrivals and lines win next.
