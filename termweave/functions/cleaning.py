@@ -132,13 +132,20 @@ def recode(c: Column | str, mapping: Mapping[str, str]) -> Column:
 
 def classify_codes(c: Column | str, labels: Sequence[tuple[str, Sequence[str]]],
                    default: str) -> Column:
-    """First label, in order, whose code list holds the value; ``default`` otherwise (NULL too)."""
-    col = _col(c)
-    out = None
+    """First label, in order, whose code list holds the value; ``default`` otherwise (NULL too).
+
+    The ordered lists are resolved into one code -> label map when the expression is built
+    (the earliest label wins a code), so the value is looked up once: when Catalyst pushes a
+    filter on the label down to the scan, the cleaning of the code is not repeated per branch.
+    """
+    first: dict[str, str] = {}
     for label, codes in labels:
-        cond = col.isin(list(codes))
-        out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
-    return F.lit(default) if out is None else out.otherwise(F.lit(default))
+        for code in codes:
+            first.setdefault(code, label)
+    if not first:
+        return F.lit(default)
+    lookup = F.create_map(*[F.lit(x) for kv in sorted(first.items()) for x in kv])
+    return F.coalesce(F.try_element_at(lookup, _col(c)), F.lit(default))
 
 
 def any_positive(*cols: Column | str) -> Column:

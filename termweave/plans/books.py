@@ -16,7 +16,7 @@ from termweave.operators import counting, profiling, sections, weighting
 from termweave.operators.wordcloud import word_frequencies
 from termweave.plans import contracts as K
 from termweave.plans.text_model import top_terms_by_scheme
-from termweave.sources.tables import source_table
+from termweave.sources.tables import wide_source_table
 
 LANG = "en"
 BOOK_WEIGHT_COLUMNS = ["book", "token", "n", "global_n", "total", "tf", "p_ij", "idf", "tf_idf",
@@ -24,7 +24,7 @@ BOOK_WEIGHT_COLUMNS = ["book", "token", "n", "global_n", "total", "tf", "p_ij",
 
 
 def book_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return source_table(spark, source_dir, "book_lines")
+    return wide_source_table(spark, source_dir, "book_lines")
 
 
 def bronze_books(labelled: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from termweave.operators.cleaning import ColumnDictionary, clean_table
 from termweave.operators.profiling import classify_natural_breaks
 from termweave.operators.profiling import profile_columns as profile_numeric
 from termweave.operators.ranking import top_n
-from termweave.sources.tables import source_table
+from termweave.sources.tables import source_table, wide_source_table
 
 INT_COLUMNS = ["anno_firma_del_contrato", "plazo_de_ejec_del_contrato",
                "tiempo_adiciones_en_dias", "tiempo_adiciones_en_meses"]
@@ -88,7 +88,7 @@ NUMERIC_PROFILE_COLUMNS = INT_COLUMNS + FLOAT_COLUMNS + ["binary_adiciones"]
 
 def raw_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The extract as delivered: all strings."""
-    return source_table(spark, source_dir, "contracts_raw")
+    return wide_source_table(spark, source_dir, "contracts_raw")
 
 
 def bronze(raw: DataFrame) -> DataFrame:

@@ -201,13 +201,13 @@ def score_with_map(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def score_contracts_tfidf(spark: SparkSession, source_dir: str) -> DataFrame:
     model = ClassModel(spark, source_dir, "score_contracts_tfidf")
-    scores = score_combinations(model.cohort, model.tfidf(), "tf_idf")
+    scores = score_combinations(model.cohort, model.weights(), "tf_idf")
     return model.lake.store(spark, scores, "gold", "scores_tfidf")
 
 
 def score_contracts_tfent(spark: SparkSession, source_dir: str) -> DataFrame:
     model = ClassModel(spark, source_dir, "score_contracts_tfent")
-    scores = score_combinations(model.cohort, model.tfent(), "tf_ent")
+    scores = score_combinations(model.cohort, model.weights(), "tf_ent")
     return model.lake.store(spark, scores, "gold", "scores_tfent")
 
 
@@ -224,7 +224,7 @@ def training_with_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     training = K.training_rows(model.cohort)
     parts = []
     for scheme in ("tf_idf", "tf_ent"):
-        scores = model.lake.store(spark, score_combinations(model.cohort, model.model(scheme), scheme),
+        scores = model.lake.store(spark, score_combinations(model.cohort, model.weights(), scheme),
                                   "gold", f"scores_{scheme}")
         parts.append(attach_scores(training, scores).select(F.lit(scheme).alias("scheme"), "*"))
     return parts[0].unionByName(parts[1])

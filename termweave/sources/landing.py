@@ -23,8 +23,9 @@ CP1252_CHARS = "€‚ƒ„…†‡ˆ‰Š‹ŒŽ‘’“”•–—˜™š
 NATIVE_CHARSETS = ("utf-8", "iso-8859-1", "us-ascii", "utf-16", "utf-16be", "utf-16le", "utf-32")
 
 # A CSV field: double-quoted (quotes doubled inside) when followed by a comma or the end,
-# otherwise everything up to the next comma.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# otherwise everything up to the next comma. The quoted form is an unrolled loop with possessive
+# quantifiers, so the regex engine does not recurse once per character of a long field.
+CSV_FIELD_PATTERN = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 
 
 def decode_text(content: Column | str, encoding: Column | str) -> Column:
