@@ -53,7 +53,8 @@ def entropy_weight(global_n: Column, nlogn: Column, n_docs: Column) -> Column:
     g = global_n.cast("double")
     h = F.log2(g) - nlogn / g
     w = F.lit(1.0) - F.try_divide(h, F.log2(n_docs.cast("double")))
-    return F.least(F.greatest(w, F.lit(0.0)), F.lit(1.0))
+    # greatest/least skip NULLs, so the clamp is guarded to keep the one-document NULL.
+    return F.when(w.isNotNull(), F.least(F.greatest(w, F.lit(0.0)), F.lit(1.0)))
 
 
 def idf(n_docs: Column, nt: Column) -> Column:

@@ -25,7 +25,9 @@ NATIVE_CHARSETS = ("utf-8", "iso-8859-1", "us-ascii", "utf-16", "utf-16be", "utf
 # A CSV field: double-quoted (quotes doubled inside) when followed by a comma or the end,
 # otherwise everything up to the next comma. The quoted form is an unrolled loop with possessive
 # quantifiers, so the regex engine does not recurse once per character of a long field.
-CSV_FIELD_PATTERN = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
+# Each field starts at the line start or right after a comma (a lookbehind, so an empty field
+# never swallows the comma that starts the next one).
+CSV_FIELD_PATTERN = r'(?:^|(?<=,))("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 
 
 def decode_text(content: Column | str, encoding: Column | str) -> Column:
