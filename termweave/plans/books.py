@@ -119,3 +119,12 @@ def book_word_frequencies(spark: SparkSession, source_dir: str) -> DataFrame:
     model = BookModel(spark, source_dir, "book_word_frequencies")
     return word_frequencies(model.bronze(), "book", "text",
                             K.stop_words(spark, source_dir, LANG))
+
+
+def chapter_top_terms(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` most chapter-specific tokens (by tf-ent) of every labelled chapter."""
+    from termweave.operators.ranking import top_n
+    weights = chapter_term_weights(spark, source_dir)
+    top = top_n(weights, ["book", "chapter"], "tf_ent", n)
+    return top.select("book", "chapter", F.col("rank").cast("int"), "token",
+                      F.col("tf_ent").alias("weight"))

@@ -276,3 +276,9 @@ def class_word_frequencies(spark: SparkSession, source_dir: str) -> DataFrame:
     from termweave.operators.wordcloud import word_frequencies
     return word_frequencies(K.cohort(spark, source_dir), DOC, TEXT,
                             K.stop_words(spark, source_dir, LANG))
+
+
+def class_log_ent_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log-entropy weights per product class, stored like the tf-idf and tf-ent tables."""
+    model = ClassModel(spark, source_dir, "class_log_ent_model")
+    return model.lake.store(spark, model.weights().select(*LOGENT_COLUMNS), "gold", "class_logent")
