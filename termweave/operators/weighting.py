@@ -79,11 +79,11 @@ def term_frequencies(counts: DataFrame, doc: str | Sequence[str],
 def token_entropy(counts: DataFrame, doc: str | Sequence[str],
                   token: str = "token") -> DataFrame:
     """One row per token: ``global_n``, ``nt`` and ``entropy_weight``."""
-    n_docs = document_count(counts, doc)
-    stats = token_statistics(counts, token)
+    stats = token_statistics(counts, token).withColumn("_n_docs", document_count(counts, doc))
     return stats.select(
         token, "global_n", "nt",
-        entropy_weight(F.col("global_n"), F.col("_nlogn"), n_docs).alias("entropy_weight"),
+        entropy_weight(F.col("global_n"), F.col("_nlogn"), F.col("_n_docs"))
+        .alias("entropy_weight"),
     )
 
 
@@ -98,10 +98,12 @@ def weigh_terms(counts: DataFrame, doc: str | Sequence[str], token: str = "token
     if unknown:
         raise ValueError(f"unknown weighting schemes {sorted(unknown)}; use {SCHEMES}")
     keys = _cols(doc)
-    n_docs = document_count(counts, keys)
     totals = counts.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("total"))
     stats = token_statistics(counts, token)
-    base = counts.join(totals, on=keys).join(stats, on=token)
+    # N is projected once, so the plan holds a single scalar subquery however often it is used.
+    base = counts.join(totals, on=keys).join(stats, on=token) \
+        .withColumn("_n_docs", document_count(counts, keys))
+    n_docs = F.col("_n_docs")
     tf = (F.col("n") / F.col("total"))
     cols = [*keys, token, "n", "global_n", "total", tf.alias("tf"),
             (F.col("n") / F.col("global_n")).alias("p_ij")]

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions import text as T
+from termweave.lake import shared_root
 from termweave.operators.ranking import top_n
 
 COLLOCATION_THRESHOLD = 30.0
@@ -69,9 +70,12 @@ def word_frequencies(rows: DataFrame, doc: str | Sequence[str], text: str,
                      max_terms: int = MAX_TERMS) -> DataFrame:
     """Per document: ``rank, term, kind ('word' or 'bigram'), count, frequency``."""
     keys = _cols(doc)
+    shared_root(rows.sparkSession)
     words = F.filter(T.space_tokens(T.clean_text(F.col(text))),
                      lambda t: F.length(t) >= MIN_WORD_LENGTH)
-    lines = rows.select(*keys, words.alias("_w"))
+    # Several branches read the tokenised lines; a checkpoint in the shared folder computes
+    # them once instead of re-running the upstream plan per branch.
+    lines = rows.select(*keys, words.alias("_w")).checkpoint(eager=True)
     stops = (stop_words.select(F.col("word").alias("_s")).distinct()
              if stop_words is not None else None)
 
@@ -86,7 +90,8 @@ def word_frequencies(rows: DataFrame, doc: str | Sequence[str], text: str,
         pairs = pairs.join(stops.withColumnRenamed("_s", "a"), on="a", how="left_anti") \
             .join(stops.withColumnRenamed("_s", "b"), on="b", how="left_anti")
 
-    uni_counts = uni.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("c"))
+    uni_counts = uni.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("c")) \
+        .checkpoint(eager=True)
     n_words = uni_counts.groupBy(*keys).agg(F.sum("c").alias("_nw"))
     words_folded, standard = _fold_plurals(uni_counts, keys, "term")
 
