@@ -60,16 +60,21 @@ class ClassModel:
             self._tables["weights"] = self.lake.store(self.spark, w, "gold", "class_weights")
         return self._tables["weights"]
 
+    def _scheme_table(self, scheme: str, columns: list[str]) -> DataFrame:
+        """One scheme's weight table, from the all-scheme table if it exists, else the counts."""
+        source = self._tables.get("weights")
+        if source is None:
+            source = weighting.weigh_terms(self.counts(), DOC, schemes=(scheme,))
+        return self.lake.store(self.spark, source.select(*columns), "gold", f"class_{scheme}")
+
     def tfidf(self) -> DataFrame:
         if "tfidf" not in self._tables:
-            self._tables["tfidf"] = self.lake.store(
-                self.spark, self.weights().select(*TFIDF_COLUMNS), "gold", "class_tfidf")
+            self._tables["tfidf"] = self._scheme_table("tf_idf", TFIDF_COLUMNS)
         return self._tables["tfidf"]
 
     def tfent(self) -> DataFrame:
         if "tfent" not in self._tables:
-            self._tables["tfent"] = self.lake.store(
-                self.spark, self.weights().select(*TFENT_COLUMNS), "gold", "class_tfent")
+            self._tables["tfent"] = self._scheme_table("tf_ent", TFENT_COLUMNS)
         return self._tables["tfent"]
 
     def model(self, scheme: str) -> DataFrame:
