@@ -202,3 +202,54 @@ SELECT _c0, book, section, (text IS NOT NULL AND section IS NOT NULL) AS kept FR
 CHAPTERS_PER_BOOK_SQL = f"""WITH {_MARKERS}
 SELECT book, count(DISTINCT section) AS chapters FROM labelled
 WHERE text IS NOT NULL AND section IS NOT NULL GROUP BY ALL"""
+
+TRAINING_SET_SQL = f"""WITH {COHORT_CTE}
+SELECT uid, nivel_entidad, regimen_de_contratacion, valor_contrato_con_adiciones,
+       objeto_del_contrato_a_la_firma, origen_de_los_recursos, departamento_entidad, clase,
+       binary_adiciones::INTEGER AS binary_adiciones
+FROM cohort"""
+
+CLASS_TF_HISTOGRAM_SQL = _weights_sql(
+    "SELECT clase, bin::INTEGER AS bin, count(*) AS tokens FROM binned GROUP BY ALL",
+    """,
+binned AS (SELECT clase, least((n * 10000) // total + 1, 10) AS bin FROM w)""")
+
+DOC_WORDPUNCT_COUNTS_SQL = f"""WITH {COHORT_CTE},
+toks AS (SELECT clase, unnest(string_split({clean_text_expr('objeto_del_contrato_a_la_firma')}, ' '))
+         AS token FROM cohort)
+SELECT clase, token, count(*) AS n FROM toks
+WHERE length(token) >= 1 AND token NOT IN (SELECT word FROM stop_words WHERE lang = 'es')
+GROUP BY ALL"""
+
+BOOKS_BRONZE_SQL = f"""WITH {_MARKERS}
+SELECT text, book, section AS chapter FROM labelled
+WHERE text IS NOT NULL AND section IS NOT NULL"""
+
+_BOOK_COUNTS = f"""{_MARKERS.rstrip()},
+bronze AS (SELECT text, book, section AS chapter FROM labelled
+           WHERE text IS NOT NULL AND section IS NOT NULL),
+toks AS (SELECT book, unnest(string_split({clean_text_expr('text')}, ' ')) AS token FROM bronze),
+counts AS (SELECT book, token, count(*) AS n FROM toks
+           WHERE length(token) >= 2
+             AND token NOT IN (SELECT word FROM stop_words WHERE lang = 'en')
+           GROUP BY ALL)"""
+
+BOOK_TOKEN_COUNTS_SQL = f"WITH {_BOOK_COUNTS} SELECT book, token, n FROM counts"
+
+BOOK_TERM_WEIGHTS_SQL = f"""WITH {_BOOK_COUNTS},
+docs AS (SELECT count(DISTINCT book)::DOUBLE AS big_n FROM counts),
+totals AS (SELECT book, sum(n) AS total FROM counts GROUP BY ALL),
+globals AS (SELECT token, sum(n) AS global_n, count(*) AS nt FROM counts GROUP BY ALL),
+freq AS (SELECT c.book, c.token, c.n, g.global_n, t.total, c.n / t.total AS tf,
+                c.n / g.global_n AS p_ij, g.nt
+         FROM counts c JOIN totals t USING (book) JOIN globals g USING (token)),
+ent AS (SELECT token, sum(-p_ij * log2(p_ij)) AS h FROM freq GROUP BY ALL)
+SELECT f.book, f.token, f.n, f.global_n::BIGINT AS global_n, f.total::BIGINT AS total, f.tf, f.p_ij,
+       ln((SELECT big_n FROM docs) / f.nt) AS idf,
+       f.tf * ln((SELECT big_n FROM docs) / f.nt) AS tf_idf,
+       CASE WHEN (SELECT big_n FROM docs) = 1 THEN NULL
+            ELSE least(greatest(1 - e.h / log2((SELECT big_n FROM docs)), 0), 1) END
+         AS entropy_weight,
+       f.tf * CASE WHEN (SELECT big_n FROM docs) = 1 THEN NULL
+            ELSE least(greatest(1 - e.h / log2((SELECT big_n FROM docs)), 0), 1) END AS tf_ent
+FROM freq f JOIN ent e USING (token)"""

@@ -27,6 +27,15 @@ CASES = [
     (books.fill_markers, duckdb_sql.FILLED_MARKERS_SQL),
     (books.label_sections, duckdb_sql.SECTION_LABELS_SQL),
     (books.chapters_per_book, duckdb_sql.CHAPTERS_PER_BOOK_SQL),
+    (contracts.build_training_set, duckdb_sql.TRAINING_SET_SQL),
+    (text_model.class_tfidf_model, duckdb_sql.TF_IDF_SQL),
+    (text_model.class_tfent_model, duckdb_sql.TF_ENT_SQL),
+    (text_model.class_log_ent_model, duckdb_sql.LOG_ENT_SQL),
+    (text_model.tf_histogram_by_class, duckdb_sql.CLASS_TF_HISTOGRAM_SQL),
+    (text_model.doc_wordpunct_counts, duckdb_sql.DOC_WORDPUNCT_COUNTS_SQL),
+    (books.load_books_bronze, duckdb_sql.BOOKS_BRONZE_SQL),
+    (books.book_token_counts, duckdb_sql.BOOK_TOKEN_COUNTS_SQL),
+    (books.book_term_weights, duckdb_sql.BOOK_TERM_WEIGHTS_SQL),
 ]
 
 
