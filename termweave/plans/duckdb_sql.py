@@ -253,3 +253,35 @@ SELECT f.book, f.token, f.n, f.global_n::BIGINT AS global_n, f.total::BIGINT AS
        f.tf * CASE WHEN (SELECT big_n FROM docs) = 1 THEN NULL
             ELSE least(greatest(1 - e.h / log2((SELECT big_n FROM docs)), 0), 1) END AS tf_ent
 FROM freq f JOIN ent e USING (token)"""
+
+RECODED_DEPARTMENTS_SQL = f"""
+SELECT uid, CASE WHEN d = 'SAN ANDRES PROVIDENCIA Y SANTA CATALINA' THEN 'SAN ANDRES' ELSE d END
+  AS departamento_entidad
+FROM (SELECT uid, {category_expr('departamento_entidad')} AS d FROM contracts_raw)"""
+
+PARSED_TIMESTAMPS_SQL = """
+SELECT uid,
+  CASE WHEN regexp_full_match(fecha_ini_ejec_contrato, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       THEN try_strptime(fecha_ini_ejec_contrato, '%Y-%m-%d') END AS fecha_ini_ejec_contrato,
+  CASE WHEN regexp_full_match(fecha_fin_ejec_contrato,
+                              '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+       THEN try_strptime(fecha_fin_ejec_contrato, '%Y-%m-%d %H:%M:%S') END
+    AS fecha_fin_ejec_contrato
+FROM contracts_raw"""
+
+LOWEST_CLASS_TERMS_SQL = _weights_sql(
+    "SELECT clase, rank::INTEGER AS rank, token, weight FROM ranked WHERE rank <= 15",
+    """,
+ranked AS (SELECT clase, token, tf * idf AS weight, row_number() OVER (PARTITION BY clase
+           ORDER BY round(tf * idf, 12) ASC, token ASC) AS rank FROM w)""")
+
+CLASS_DOCUMENTS_SQL = f"""WITH {COHORT_CTE}
+SELECT clase,
+  coalesce(string_agg(t, ' ' ORDER BY uid, t) FILTER (WHERE t IS NOT NULL), '') AS text
+FROM (SELECT clase, uid, {clean_text_expr('objeto_del_contrato_a_la_firma')} AS t FROM cohort)
+GROUP BY ALL"""
+
+BOOK_TF_HISTOGRAM_SQL = f"""WITH {_BOOK_COUNTS},
+totals AS (SELECT book, sum(n) AS total FROM counts GROUP BY ALL)
+SELECT book, least((n * 10000) // total + 1, 10)::INTEGER AS bin, count(*) AS tokens
+FROM counts JOIN totals USING (book) GROUP BY ALL"""

@@ -36,6 +36,11 @@ CASES = [
     (books.load_books_bronze, duckdb_sql.BOOKS_BRONZE_SQL),
     (books.book_token_counts, duckdb_sql.BOOK_TOKEN_COUNTS_SQL),
     (books.book_term_weights, duckdb_sql.BOOK_TERM_WEIGHTS_SQL),
+    (contracts.recode_values, duckdb_sql.RECODED_DEPARTMENTS_SQL),
+    (contracts.parse_timestamps, duckdb_sql.PARSED_TIMESTAMPS_SQL),
+    (text_model.top_terms, duckdb_sql.LOWEST_CLASS_TERMS_SQL),
+    (text_model.concat_documents, duckdb_sql.CLASS_DOCUMENTS_SQL),
+    (books.book_tf_histogram, duckdb_sql.BOOK_TF_HISTOGRAM_SQL),
 ]
 
 
