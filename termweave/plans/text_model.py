@@ -183,7 +183,7 @@ def weight_maps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # Total map entries up to which rows are scored by map lookup; beyond, the join form is used.
-MAP_SCORING_LIMIT = 200_000
+MAP_SCORING_LIMIT = 20_000
 
 
 def score_with_map(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -200,8 +200,10 @@ def score_with_map(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = scoring.score_texts(combos, weights, ["uid", DOC, "_text_key"], DOC,
                                  scoring.raw_tokens(TEXT), "tf_idf")
     keyed = rows.select("uid", DOC, F.sha2(F.col(TEXT), 256).alias("_text_key"))
-    return keyed.join(scored, on=["uid", DOC, "_text_key"], how="inner") \
-        .select("uid", DOC, "score")
+    # NULL descriptions have a NULL key and still get their score of 0: match keys null-safely.
+    on = ((keyed["uid"] == scored["uid"]) & (keyed[DOC] == scored[DOC])
+          & keyed["_text_key"].eqNullSafe(scored["_text_key"]))
+    return keyed.join(scored, on, "inner").select(keyed["uid"], keyed[DOC], scored["score"])
 
 
 def score_contracts_tfidf(spark: SparkSession, source_dir: str) -> DataFrame:

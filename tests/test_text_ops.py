@@ -50,3 +50,18 @@ def test_scoring_forms_agree(spark):
     normalized = {r.id: r.score for r in scoring.score_texts(
         rows, weights, ["id", "doc"], "doc", scoring.normalized_tokens("t"), "w").collect()}
     assert normalized["r2"] == pytest.approx(0.313890)
+
+
+def test_score_with_map_paths_agree(spark, odd_dir, monkeypatch):
+    from termweave.plans import text_model
+
+    def scores():
+        return sorted((r.uid, r.clase, round(r.score, 12))
+                      for r in text_model.score_with_map(spark, odd_dir).collect())
+
+    monkeypatch.setattr(text_model, "MAP_SCORING_LIMIT", 10**9)
+    by_map = scores()
+    monkeypatch.setattr(text_model, "MAP_SCORING_LIMIT", 0)
+    by_join = scores()
+    assert by_map == by_join
+    assert len(by_map) == text_model.K.training_rows(text_model.K.cohort(spark, odd_dir)).count()
