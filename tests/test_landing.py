@@ -97,3 +97,13 @@ def test_versions_are_order_free(spark):
     two = latest_versions(a.repartition(3).union(a), "uid", ["load", "rank"]).collect()
     assert sorted(one) == sorted(two)
     assert {r.uid: r.payload for r in one} == {"u": 2, "v": 4}
+
+
+def test_replayed_batch_replaces_its_own_output(spark):
+    flow = LD.ContractLanding(Lake.fresh(spark, "test_replay"))
+    landed = files(spark)
+    flow.ingest(spark, landed, batch_id=0)
+    first = sorted(tuple(r) for r in flow.rows(spark).collect())
+    flow.ingest(spark, landed, batch_id=0)
+    assert sorted(tuple(r) for r in flow.rows(spark).collect()) == first
+    assert flow.quarantine(spark).count() == 2
