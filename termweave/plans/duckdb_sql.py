@@ -285,3 +285,36 @@ BOOK_TF_HISTOGRAM_SQL = f"""WITH {_BOOK_COUNTS},
 totals AS (SELECT book, sum(n) AS total FROM counts GROUP BY ALL)
 SELECT book, least((n * 10000) // total + 1, 10)::INTEGER AS bin, count(*) AS tokens
 FROM counts JOIN totals USING (book) GROUP BY ALL"""
+
+_CHAPTER_COUNTS = f"""{_MARKERS.rstrip()},
+bronze AS (SELECT text, book, section AS chapter FROM labelled
+           WHERE text IS NOT NULL AND section IS NOT NULL),
+toks AS (SELECT book, chapter, unnest(string_split({clean_text_expr('text')}, ' ')) AS token
+         FROM bronze),
+counts AS (SELECT book, chapter, token, count(*) AS n FROM toks
+           WHERE length(token) >= 2
+             AND token NOT IN (SELECT word FROM stop_words WHERE lang = 'en')
+           GROUP BY ALL)"""
+
+CHAPTER_TERM_WEIGHTS_SQL = f"""WITH {_CHAPTER_COUNTS},
+docs AS (SELECT count(*)::DOUBLE AS big_n FROM (SELECT DISTINCT book, chapter FROM counts)),
+totals AS (SELECT book, chapter, sum(n) AS total FROM counts GROUP BY ALL),
+globals AS (SELECT token, sum(n) AS global_n, count(*) AS nt FROM counts GROUP BY ALL),
+freq AS (SELECT c.book, c.chapter, c.token, c.n, t.total, c.n / t.total AS tf,
+                c.n / g.global_n AS p_ij, g.nt
+         FROM counts c JOIN totals t USING (book, chapter) JOIN globals g USING (token)),
+ent AS (SELECT token, sum(-p_ij * log2(p_ij)) AS h FROM freq GROUP BY ALL),
+w AS (SELECT f.*, ln((SELECT big_n FROM docs) / f.nt) AS idf,
+             CASE WHEN (SELECT big_n FROM docs) = 1 THEN NULL
+                  ELSE least(greatest(1 - e.h / log2((SELECT big_n FROM docs)), 0), 1) END
+               AS entropy_weight
+      FROM freq f JOIN ent e USING (token))
+SELECT book, chapter, token, n, total::BIGINT AS total, tf, idf, tf * idf AS tf_idf,
+       entropy_weight, tf * entropy_weight AS tf_ent FROM w"""
+
+BOOK_TOP_TERMS_SQL = f"""WITH weights AS ({BOOK_TERM_WEIGHTS_SQL}),
+long AS (SELECT 'tf_idf' AS scheme, book, token, tf_idf AS weight FROM weights
+         UNION ALL SELECT 'tf_ent', book, token, tf_ent FROM weights),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY scheme, book
+           ORDER BY round(weight, 12) DESC, token ASC) AS rank FROM long WHERE weight IS NOT NULL)
+SELECT scheme, book, rank::INTEGER AS rank, token, weight FROM ranked WHERE rank <= 15"""
