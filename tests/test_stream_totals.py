@@ -1,0 +1,30 @@
+"""Running totals kept as per-batch partial sums, with snapshots."""
+
+import os
+import tempfile
+
+from pyspark.sql import functions as F
+
+from termweave.streaming.contracts import COUNTS_SCHEMA, _since_snapshot, _write_partition, compact
+
+
+def totals(spark, path):
+    parts = _since_snapshot(spark, path, COUNTS_SCHEMA, ["clase", "token"], ["n"])
+    return {(r.clase, r.token): r.n for r in
+            parts.groupBy("clase", "token").agg(F.sum("n").alias("n")).collect()}
+
+
+def test_snapshots_keep_totals(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="totals-"), "counts")
+    batches = [[("a", "x", 1), ("a", "y", 2)], [("a", "x", 3)], [("b", "x", 1)], [("a", "y", 1)]]
+    want = {}
+    for b, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "clase string, token string, n bigint")
+        _write_partition(df, path, b)
+        _write_partition(df, path, b)  # a replayed batch replaces its own partition
+        for c, t, n in rows:
+            want[(c, t)] = want.get((c, t), 0) + n
+        if b in (1, 2):
+            assert compact(spark, path, COUNTS_SCHEMA, ["clase", "token"], ["n"]) == b
+            assert compact(spark, path, COUNTS_SCHEMA, ["clase", "token"], ["n"]) == b
+        assert totals(spark, path) == want
