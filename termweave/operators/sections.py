@@ -37,14 +37,16 @@ def fill_markers(df: DataFrame, group: str, position: Column, text: str,
     rows = df.withColumn(pos, position).withColumn(blk, F.floor(F.col(pos) / F.lit(block)))
     within = (Window.partitionBy(group, blk).orderBy(pos)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    for name, pattern in patterns.items():
-        hit = F.when(F.col(text).rlike(pattern), F.col(text))
-        rows = rows.withColumn(f"_{name}_local", F.last(hit, ignorenulls=True).over(within))
-
-    # Per block: the last marker of each kind and where it sits.
+    hits = {name: F.col(text).rlike(pattern) for name, pattern in patterns.items()}
+    # Per block: the last matching line of each kind, straight from the lines (a partial
+    # aggregate, so this branch never repeats the windows below).
     ends = rows.groupBy(group, blk).agg(*[
-        F.max_by(f"_{name}_local", pos).alias(f"_{name}_end") for name in patterns
+        F.max_by(F.when(hit, F.col(text)), F.when(hit, F.col(pos))).alias(f"_{name}_end")
+        for name, hit in hits.items()
     ])
+    for name, hit in hits.items():
+        rows = rows.withColumn(f"_{name}_local",
+                               F.last(F.when(hit, F.col(text)), ignorenulls=True).over(within))
     # Carried into a block: the last marker among strictly earlier blocks of the same group.
     earlier = (Window.partitionBy(group).orderBy(blk)
                .rowsBetween(Window.unboundedPreceding, -1))
