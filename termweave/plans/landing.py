@@ -57,18 +57,22 @@ def first_deliveries(files: DataFrame) -> DataFrame:
 
 
 def parsed_lines(files: DataFrame) -> DataFrame:
-    """Every non-blank data line of the files with its fields and the file's header verdict."""
-    text = L.decode_text("content", "encoding")
-    lines = L.file_lines(files, text, ["file_name", "received_at"])
-    fields = lines.select("*", L.csv_fields("line").alias("fields"))
-    header = fields.where(F.col("line_number") == 1).select(
-        "file_name",
-        (F.transform("fields", lambda f: C.clean_name_col(f))
-         == F.array(*[F.lit(c) for c in K.CONTRACT_COLUMNS])).alias("header_ok"))
-    data = fields.where((F.col("line_number") > 1) & ~L.is_blank("line"))
-    return data.join(header, on="file_name", how="left") \
-        .withColumn("header_ok", F.coalesce("header_ok", F.lit(False))) \
-        .withColumn("fields_n", F.size("fields"))
+    """Every non-blank data line of the files with its fields and the file's header verdict.
+
+    Each file is decoded once; the header verdict is computed on the file's row from its first
+    line, then carried onto every exploded line, so no join or second pass is needed.
+    """
+    decoded = files.select("file_name", "received_at",
+                           L.decode_text("content", "encoding").alias("_text"))
+    first_line = F.regexp_extract(F.col("_text"), r"^([^\r\n]*)", 1)
+    expected = F.array(*[F.lit(c) for c in K.CONTRACT_COLUMNS])
+    header_ok = F.transform(L.csv_fields(first_line), lambda f: C.clean_name_col(f)) == expected
+    with_verdict = decoded.withColumn("header_ok", F.coalesce(header_ok, F.lit(False)))
+    lines = L.file_lines(with_verdict, F.col("_text"), ["file_name", "received_at", "header_ok"])
+    data = lines.where((F.col("line_number") > 1) & ~L.is_blank("line"))
+    fields = L.csv_fields("line")
+    return data.select("file_name", "received_at", "line_number", "line", "header_ok",
+                       fields.alias("fields"), F.size(fields).alias("fields_n"))
 
 
 def typed_rows(parsed: DataFrame) -> DataFrame:
