@@ -65,16 +65,26 @@ def score_texts(rows: DataFrame, weights: DataFrame, key: str | Sequence[str], g
     no weights are dropped; rows with no matching token, NULL or empty text score 0. Returns
     ``key..., score``.
     """
+    return score_texts_by(rows, weights, key, group, tokens, {"score": weight}, token)
+
+
+def score_texts_by(rows: DataFrame, weights: DataFrame, key: str | Sequence[str], group: str,
+                   tokens: Column, outputs: dict[str, str], token: str = "token") -> DataFrame:
+    """The join form for several weight columns at once: ``{output column: weight column}``.
+
+    One explode, one join and one aggregate serve every scheme.
+    """
     keys = _cols(key)
     if group not in keys:
         raise ValueError("the row key must include the group column")
     groups = weights.select(group).distinct()
     modelled = rows.join(groups, on=group, how="left_semi")
     occurrences = modelled.select(*keys, F.explode_outer(tokens).alias(token))
-    w = weights.select(group, token, F.col(weight).cast("double").alias("_w"))
+    w = weights.select(group, token, *[F.col(c).cast("double").alias(f"_w_{o}")
+                                       for o, c in outputs.items()])
     scored = occurrences.join(w, on=[group, token], how="left")
-    contribution = F.coalesce(F.col("_w"), F.lit(0.0))
-    return scored.groupBy(*keys).agg(F.sum(contribution).alias("score"))
+    return scored.groupBy(*keys).agg(*[
+        F.sum(F.coalesce(F.col(f"_w_{o}"), F.lit(0.0))).alias(o) for o in outputs])
 
 
 def raw_tokens(text: Column | str) -> Column:

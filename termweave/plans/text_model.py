@@ -220,10 +220,13 @@ def score_contracts_tfent(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def score_rows_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
     model = ClassModel(spark, source_dir, "score_rows_normalized")
-    weights = model.weights()
-    parts = [score_combinations(model.cohort, weights, s, normalized=True)
-             .select(F.lit(s).alias("scheme"), "uid", "score") for s in ("tf_idf", "tf_ent")]
-    return parts[0].unionByName(parts[1])
+    schemes = ("tf_idf", "tf_ent")
+    combos = combinations(model.cohort)
+    scored = scoring.score_texts_by(combos, model.weights(), ["uid", DOC, "_text_key"], DOC,
+                                    scoring.normalized_tokens(TEXT), {s: s for s in schemes})
+    long = F.inline(F.array(*[F.struct(F.lit(s).alias("scheme"), F.col(s).alias("score"))
+                              for s in schemes]))
+    return scored.select("uid", long).select("scheme", "uid", "score")
 
 
 def training_with_scores(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -54,3 +54,20 @@ def test_distinct_estimates(spark, odd_dir):
     for clase, (vocab, contracts) in exact.items():
         for est, true in ((got[clase][0], vocab), (got[clase][1], contracts)):
             assert est == true if true < 100 else abs(est - true) <= 0.05 * true
+
+
+def python_clean(text):
+    import re
+    low = text.lower().translate(str.maketrans("àèìòù", "áéíóú"))
+    return re.sub(r"[^a-záéíóúüñ]+", " ", low).strip().split(" ")
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_normalized_scores(spark, request, which):
+    source = request.getfixturevalue(which)
+    got = {}
+    for r in text_model.score_rows_normalized(spark, source).collect():
+        got.setdefault(r.scheme, Counter())[(r.uid, round(r.score, 9))] += 1
+    for scheme in ("tf_idf", "tf_ent"):
+        rows, weights = cohort_and_weights(source, scheme)
+        assert got[scheme] == brute_scores(rows, weights, normalize=python_clean)
