@@ -232,11 +232,13 @@ def score_rows_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
 def training_with_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     model = ClassModel(spark, source_dir, "training_with_scores")
     training = K.training_rows(model.cohort)
-    parts = []
-    for scheme in ("tf_idf", "tf_ent"):
-        scores = model.lake.store(spark, score_combinations(model.cohort, model.weights(), scheme),
-                                  "gold", f"scores_{scheme}")
-        parts.append(attach_scores(training, scores).select(F.lit(scheme).alias("scheme"), "*"))
+    schemes = ("tf_idf", "tf_ent")
+    both = scoring.score_texts_by(combinations(model.cohort), model.weights(),
+                                  ["uid", DOC, "_text_key"], DOC, scoring.raw_tokens(TEXT),
+                                  {s: s for s in schemes})
+    both = model.lake.store(spark, both.select("uid", *schemes), "gold", "scores")
+    parts = [attach_scores(training, both.select("uid", F.col(s).alias("score")))
+             .select(F.lit(s).alias("scheme"), "*") for s in schemes]
     return parts[0].unionByName(parts[1])
 
 

@@ -71,3 +71,15 @@ def test_normalized_scores(spark, request, which):
     for scheme in ("tf_idf", "tf_ent"):
         rows, weights = cohort_and_weights(source, scheme)
         assert got[scheme] == brute_scores(rows, weights, normalize=python_clean)
+
+
+def test_training_with_scores_matches_score_tables(spark, small_dir):
+    got = Counter((r.scheme, r.uid, round(r.score, 9)) for r in
+                  text_model.training_with_scores(spark, small_dir).collect())
+    for scheme, job in (("tf_idf", text_model.score_contracts_tfidf),
+                        ("tf_ent", text_model.score_contracts_tfent)):
+        scores = job(spark, small_dir)
+        training = text_model.K.training_rows(text_model.K.cohort(spark, small_dir))
+        want = Counter((scheme, r.uid, round(r.score, 9)) for r in
+                       text_model.attach_scores(training, scores).collect())
+        assert Counter({k: v for k, v in got.items() if k[0] == scheme}) == want
