@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.llm import near_duplicates, personal_data, source_mix, url_filter
+from termweave.llm import decontamination, exact_search, language, near_duplicates, personal_data, source_mix, toxicity, url_filter
 from termweave.sources.tables import source_table
 
 # Site policy: host, beginning of the path, verdict.
@@ -38,3 +38,31 @@ def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return near_duplicates.group_near_duplicates(source_table(spark, source_dir, "documents"), "doc_id", "text")
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten vectors most like each hundredth one."""
+    vectors = source_table(spark, source_dir, "embeddings").select(F.col("vec_id").alias("id"), exact_search.whole_numbers(F.col("embedding"), 1024).alias("vector"))
+    return exact_search.search(vectors.where("id % 100 = 0"), vectors)
+
+
+def leaked_benchmark_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, and which."""
+    docs, items = source_table(spark, source_dir, "documents"), source_table(spark, source_dir, "benchmark")
+    return decontamination.find_benchmark_items(docs, items, "doc_id", "text", "item_id", "text")
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's language, learned from four of five folds of the labelled ones."""
+    docs = source_table(spark, source_dir, "documents").withColumn("held_out", F.coalesce(language.fold("doc_id", 5) == 0, F.lit(False)))
+    model = language.learn_languages(docs.where("NOT held_out").select("text", "lang"))
+    return language.identify_languages(docs, "text", model, ["doc_id", "held_out"])
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from two of three folds of the labelled ones."""
+    docs = source_table(spark, source_dir, "documents").withColumn("held_out", F.coalesce(language.fold("doc_id", 3) == 1, F.lit(False)))
+    labels = source_table(spark, source_dir, "labels").select("doc_id", "toxic").where("toxic IS NOT NULL")
+    lexicon = toxicity.learn_lexicon(docs.where("NOT held_out").select("doc_id", "text").join(labels, "doc_id"))
+    scores = toxicity.score_toxicity(docs, "text", lexicon, ["doc_id", "held_out"])
+    return scores.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "hits")
