@@ -83,10 +83,9 @@ def mixture_slots(targets: DataFrame, seed: int) -> DataFrame:
     slots = round(words / BLOCK_WORDS)
     shards = max(1, min(MAX_SHARDS, slots // SHARD_SLOTS))
     tasks = -(-slots // SLOTS_PER_TASK) or 1
-    session = targets.sparkSession
+    every_shard = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))
     size = F.floor((F.col("shard") + 1) * slots / shards) - F.floor(F.col("shard") * slots / shards)
-    row = session.range(shards).select(F.col("id").alias("shard")).select("shard", size.alias("slots"))
-    counts = row.join(F.broadcast(targets.select("number", "blocks", (F.col("target") / max(words, 1.0)).alias("part"))), F.col("part") > 0)
+    counts = targets.where("target > 0").select("number", "blocks", (F.col("target") / max(words, 1.0)).alias("part"), every_shard.alias("shard")).withColumn("slots", size)
     counts = counts.withColumn("expected", F.col("slots") * F.col("part")).withColumn("sure", F.floor("expected"))
     in_shard = Window.partitionBy("shard")
     upto = F.sum(F.col("expected") - F.col("sure")).over(in_shard.orderBy("number"))
@@ -105,7 +104,7 @@ def mixture_slots(targets: DataFrame, seed: int) -> DataFrame:
 
 def packed_texts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """Each text's place in its source's row of words: ``(id, size, number, group, place, first)``."""
-    numbered = sizes.join(F.broadcast(targets), sizes["source"].eqNullSafe(targets["source"])).select("id", "size", "number", "source_size", "target", "group")
+    numbered = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).select("id", "size", "number", "source_size", "target", "group")
     laid = Window.partitionBy("number", "group").orderBy("id", "size")
     texts = numbered.withColumn("place", F.row_number().over(laid)).withColumn("upto", F.sum("size").over(laid.rowsBetween(Window.unboundedPreceding, 0)))
     groups = numbered.groupBy("number", "group").agg(F.sum("size").alias("words"))
