@@ -80,7 +80,7 @@ def _pattern_regex(pattern: str) -> tuple[str, list[str]]:
     while i < len(pattern):
         for field, width in _FIELD_LETTERS.items():
             if pattern.startswith(field, i):
-                out.append(f"([0-9]{{{width}}})")
+                out.append("[0-5][0-9]" if field == "ss" else f"[0-9]{{{width}}}")
                 fields.append(field)
                 i += len(field)
                 break
@@ -91,18 +91,19 @@ def _pattern_regex(pattern: str) -> tuple[str, list[str]]:
             i += 1
     if "yyyy" not in fields or "MM" not in fields or "dd" not in fields:
         raise ValueError(f"pattern {pattern!r} needs yyyy, MM and dd")
-    return "^" + "".join(out) + "$", fields
+    return r"\A" + "".join(out) + r"\z", fields
 
 
 def parse_timestamp(c: Column | str, pattern: str) -> Column:
     """Parse text that fits ``pattern`` exactly (two-digit fields) into a UTC timestamp.
 
     Supported fields are ``yyyy MM dd HH mm ss`` with literal separators. Impossible dates such
-    as 30 February, short fields and trailing text all give NULL; a date alone means midnight.
+    as 30 February, second 60, short fields and trailing text all give NULL; a date alone means midnight.
     """
     regex, fields = _pattern_regex(pattern)
     text = _col(c)
-    parts = {f: F.regexp_extract(text, regex, k + 1).try_cast("int") for k, f in enumerate(fields)}
+    # All fields have fixed widths, so a text that fits has each at the pattern's own position.
+    parts = {f: F.substring(text, pattern.index(f) + 1, len(f)).try_cast("int") for f in fields}
     zero = F.lit(0)
     ts = F.try_make_timestamp(
         parts["yyyy"], parts["MM"], parts["dd"],

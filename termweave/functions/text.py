@@ -17,9 +17,9 @@ SPANISH_LETTERS = "a-záéíóúüñ"
 GRAVE_VOWELS = "àèìòù"
 ACUTE_VOWELS = "áéíóú"
 
-# A word token is a maximal run of Unicode word characters; a punctuation token is a maximal run
-# of characters that are neither word characters nor white space.
-WORD_OR_PUNCT_PATTERN = r"(?U)\w+|[^\w\s]+"
+# A word token is a maximal run of letters, digits, marks and underscores; a punctuation token is a maximal run
+# of characters that are neither those nor white space.
+WORD_OR_PUNCT_PATTERN = r"(?U)[\p{L}\p{M}\p{Nd}_]+|[^\p{L}\p{M}\p{Nd}_\s]+"
 # Runs of white space as Python's ``str.split()`` sees them: Unicode white space (tabs and
 # no-break spaces included) plus the four ASCII information separators.
 WHITESPACE_RUN_PATTERN = r"(?U)[\s\x{1c}-\x{1f}]+"

@@ -50,8 +50,7 @@ def fixed_width_bin(numerator: Column, denominator: Column, width_inverse: int,
     Bin k (1 .. bins-1) holds ratios in [(k-1)/w, k/w); the last bin holds everything from
     (bins-1)/w up. Integer arithmetic makes the bin edges exact, with no rounding of the ratio.
     """
-    k = F.floor((numerator.cast("decimal(38,0)") * F.lit(width_inverse))
-                / denominator.cast("decimal(38,0)")) + 1
+    k = F.call_function("div", numerator.cast("bigint") * width_inverse, denominator.cast("bigint")) + 1
     return F.least(k.cast("bigint"), F.lit(bins)).cast("int")
 
 
@@ -66,53 +65,48 @@ def tf_histogram(weights: DataFrame, doc: str | Sequence[str], width_inverse: in
 
 # ------------------------------------------------------------------------ natural breaks
 
-def _costs_ending_at(x: np.ndarray, w: np.ndarray, j: int) -> np.ndarray:
-    """Weighted sum of squared deviations of x[s..j] for every start s <= j.
-
-    Values are shifted by x[j] first, so large magnitudes do not cancel.
-    """
-    d = x[:j + 1] - x[j]
-    wd = w[:j + 1] * d
-    sw = np.cumsum(w[:j + 1][::-1])[::-1]
-    s1 = np.cumsum(wd[::-1])[::-1]
-    s2 = np.cumsum((wd * d)[::-1])[::-1]
-    return np.maximum(s2 - s1 * s1 / sw, 0.0)
-
-
 def fisher_breaks(values: Sequence[float], weights: Sequence[float], k: int) -> list[float]:
     """Upper bounds of the ``k`` classes minimising the within-class sum of squares.
 
     ``values`` are distinct and sorted; ``weights`` count how often each occurs. With ``k`` or
-    fewer values each value is its own class. Fisher's exact dynamic programme over distinct
-    values: O(k n^2) time, vectorised per class end, and O(k n) memory.
+    fewer values each value is its own class. Fisher's exact dynamic programme: the best start of
+    the last class never moves left as its end moves right, so each layer is solved by halving,
+    in O(k n log n) time. Sums are kept around the mean in extended precision.
     """
-    x = np.asarray(values, dtype=float)
-    w = np.asarray(weights, dtype=float)
+    x = np.asarray(values, dtype=np.longdouble)
+    w = np.asarray(weights, dtype=np.longdouble)
     n = len(x)
     if n <= k:
-        return list(x)
-    best = np.full((k, n), np.inf)
-    back = np.zeros((k, n), dtype=np.int64)
-    for j in range(n):
-        col = _costs_ending_at(x, w, j)
-        best[0, j] = col[0]
-        for c in range(1, min(k, j + 1)):
-            # the last class starts at s in c..j; earlier classes cover 0..s-1
-            cand = best[c - 1, c - 1:j] + col[c:j + 1]
-            s = int(np.argmin(cand))
-            best[c, j] = cand[s]
-            back[c, j] = s + c
-    bounds, j = [], n - 1
-    for c in range(k - 1, 0, -1):
-        bounds.append(x[j])
-        j = back[c, j] - 1
-    bounds.append(x[j])
-    return sorted(bounds)
-
-
-# The exact programme is quadratic in the number of distinct values; beyond this many the
-# summary is refused rather than searched on the driver.
-BREAKS_DISTINCT_LIMIT = 20_000
+        return [float(v) for v in x]
+    x = x - (w * x).sum() / w.sum()
+    sw, s1, s2 = (np.concatenate(([0], np.cumsum(v))) for v in (w, w * x, w * x * x))
+
+    def cost(start: np.ndarray | int, end: int | np.ndarray) -> np.ndarray:
+        """Squared deviations within the class of values start..end."""
+        total = s1[end + 1] - s1[start]
+        return np.maximum(s2[end + 1] - s2[start] - total * total / (sw[end + 1] - sw[start]), 0)
+
+    best, back = cost(0, np.arange(n)), []
+    for c in range(1, k):
+        now, starts = np.full(n, np.inf, np.longdouble), np.zeros(n, dtype=np.int64)
+        open_ranges = [(c, n - 1, c, n - 1)]
+        while open_ranges:
+            low, high, first, last = open_ranges.pop()
+            if low > high:
+                continue
+            j = (low + high) // 2
+            s = np.arange(first, min(last, j) + 1)
+            totals = best[s - 1] + cost(s, j)
+            at = int(np.argmin(totals))
+            now[j], starts[j] = totals[at], s[at]
+            open_ranges += [(low, j - 1, first, s[at]), (j + 1, high, s[at], last)]
+        best = now
+        back.append(starts)
+    ends, j = [n - 1], n - 1
+    for starts in reversed(back):
+        j = int(starts[j]) - 1
+        ends.append(j)
+    return [float(values[e]) for e in reversed(ends)]
 
 
 def natural_break_bounds(df: DataFrame, value: str, k: int = 5,
@@ -124,9 +118,7 @@ def natural_break_bounds(df: DataFrame, value: str, k: int = 5,
     """
     w = F.count(F.lit(1)) if weight is None else F.sum(weight)
     summary = (df.where(F.col(value).isNotNull()).groupBy(value).agg(w.alias("_w"))
-               .orderBy(value).limit(BREAKS_DISTINCT_LIMIT + 1).collect())
-    if len(summary) > BREAKS_DISTINCT_LIMIT:
-        raise ValueError(f"{value} has more than {BREAKS_DISTINCT_LIMIT} distinct values")
+               .orderBy(value).collect())
     return fisher_breaks([float(r[0]) for r in summary], [float(r[1]) for r in summary], k)
 
 

@@ -8,8 +8,7 @@ Two forms give the same numbers:
   skew-join handling.
 * the *map* form (``weight_maps`` + ``score_with_map``) puts a group's whole vocabulary into one
   ``map<string,double>`` and looks every token up in it. Map lookups are linear scans in Spark,
-  and every row carries its group's map, so this form is for small vocabularies only; callers
-  check the size first (``map_entries_bounded``).
+  and every row carries its group's map, so this form is for small vocabularies only.
 """
 
 from __future__ import annotations
@@ -36,12 +35,6 @@ def weight_maps(weights: DataFrame, group: str, weight: str, token: str = "token
     return weights.groupBy(group).agg(F.map_from_entries(entries).alias(map_col))
 
 
-def map_entries_bounded(maps: DataFrame, limit: int, map_col: str = "model_map") -> bool:
-    """True when the maps hold at most ``limit`` entries in total (one small aggregate)."""
-    total = maps.select(F.sum(F.size(map_col))).first()[0]
-    return (total or 0) <= limit
-
-
 def score_with_map(tokens: Column, model_map: Column) -> Column:
     """Sum of the map's weight for each token occurrence; unknown tokens and NULL weights add 0."""
     return F.aggregate(

@@ -17,7 +17,7 @@ from termweave.operators.cleaning import ColumnDictionary, clean_table
 from termweave.operators.profiling import classify_natural_breaks
 from termweave.operators.profiling import profile_columns as profile_numeric
 from termweave.operators.ranking import top_n
-from termweave.sources.tables import source_table, wide_source_table
+from termweave.sources.tables import source_table
 
 INT_COLUMNS = ["anno_firma_del_contrato", "plazo_de_ejec_del_contrato",
                "tiempo_adiciones_en_dias", "tiempo_adiciones_en_meses"]
@@ -88,7 +88,7 @@ NUMERIC_PROFILE_COLUMNS = INT_COLUMNS + FLOAT_COLUMNS + ["binary_adiciones"]
 
 def raw_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The extract as delivered: all strings."""
-    return wide_source_table(spark, source_dir, "contracts_raw")
+    return source_table(spark, source_dir, "contracts_raw")
 
 
 def bronze(raw: DataFrame) -> DataFrame:
@@ -140,17 +140,9 @@ def stop_words(spark: SparkSession, source_dir: str, lang: str) -> DataFrame:
         .select("word").distinct()
 
 
-# Stop lists are small fixed dictionaries; a list beyond this size is refused rather than
-# inlined into every task.
-STOP_LIST_LIMIT = 100_000
-
-
 def stop_list(spark: SparkSession, source_dir: str, lang: str) -> list[str]:
     """A language's stop words as a Python list, for inlining as a hash set in expressions."""
-    rows = stop_words(spark, source_dir, lang).limit(STOP_LIST_LIMIT + 1).collect()
-    if len(rows) > STOP_LIST_LIMIT:
-        raise ValueError(f"stop list for {lang!r} exceeds {STOP_LIST_LIMIT} words")
-    return [r.word for r in rows]
+    return [r.word for r in stop_words(spark, source_dir, lang).collect()]
 
 
 def region_names(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -264,7 +256,7 @@ def region_metric(spark: SparkSession, source_dir: str, metric: str) -> DataFram
     """Per-department metric joined to the region dimension and classed by natural breaks.
 
     The metric is aggregated per department first (one small row per department), then
-    inner-joined to the cleaned region names, a fixed-size dimension that is broadcast.
+    inner-joined to the cleaned region names.
     Unmatched departments (NULL included) and regions without contracts vanish.
     """
     aggs = {
@@ -275,9 +267,10 @@ def region_metric(spark: SparkSession, source_dir: str, metric: str) -> DataFram
     per_dept = cohort(spark, source_dir).groupBy("departamento_entidad") \
         .agg(aggs[metric].alias(metric))
     regions = region_names(spark, source_dir)
-    joined = per_dept.join(F.broadcast(regions),
-                           per_dept["departamento_entidad"] == regions["nombre_clean"], "inner")
+    joined = per_dept.join(regions, per_dept["departamento_entidad"] == regions["nombre_clean"], "inner")
     out = joined.select("codigo", "nombre_clean", "geometria_wkt", metric)
+    # Stored, so that breaks and classes come from the same sums.
+    out = Lake.fresh(spark, f"region_{metric}").store(spark, out, "gold", metric)
     return classify_natural_breaks(out, metric, BREAK_CLASSES)
 
 

@@ -275,12 +275,6 @@ LOWEST_CLASS_TERMS_SQL = _weights_sql(
 ranked AS (SELECT clase, token, tf * idf AS weight, row_number() OVER (PARTITION BY clase
            ORDER BY round(tf * idf, 12) ASC, token ASC) AS rank FROM w)""")
 
-CLASS_DOCUMENTS_SQL = f"""WITH {COHORT_CTE}
-SELECT clase,
-  coalesce(string_agg(t, ' ' ORDER BY uid, t) FILTER (WHERE t IS NOT NULL), '') AS text
-FROM (SELECT clase, uid, {clean_text_expr('objeto_del_contrato_a_la_firma')} AS t FROM cohort)
-GROUP BY ALL"""
-
 BOOK_TF_HISTOGRAM_SQL = f"""WITH {_BOOK_COUNTS},
 totals AS (SELECT book, sum(n) AS total FROM counts GROUP BY ALL)
 SELECT book, least((n * 10000) // total + 1, 10)::INTEGER AS bin, count(*) AS tokens

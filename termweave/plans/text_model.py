@@ -177,25 +177,12 @@ def approx_distinct_tokens_by_class(spark: SparkSession, source_dir: str) -> Dat
                       F.col("contracts").cast("bigint"))
 
 
-def weight_maps(spark: SparkSession, source_dir: str) -> DataFrame:
-    weights = ClassModel(spark, source_dir, "weight_maps").tfidf()
-    return scoring.weight_maps(weights, DOC, "tf_idf")
-
-
-# Total map entries up to which rows are scored by map lookup; beyond, the join form is used.
-MAP_SCORING_LIMIT = 20_000
-
-
 def score_with_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every cohort row (repeats kept) with its class's tf-idf weights."""
     model = ClassModel(spark, source_dir, "score_with_map")
     rows = K.training_rows(model.cohort)
     weights = model.tfidf()
-    maps = scoring.weight_maps(weights, DOC, "tf_idf")
-    if scoring.map_entries_bounded(maps, MAP_SCORING_LIMIT):
-        return scoring.score_rows_with_maps(rows, maps, DOC, scoring.raw_tokens(TEXT),
-                                            keep=["uid"]).select("uid", DOC, "score")
-    # Large vocabularies: score distinct combinations by joins, then fan back out to rows.
+    # Distinct combinations are scored by joins, then fanned back out to rows.
     combos = combinations(rows)
     scored = scoring.score_texts(combos, weights, ["uid", DOC, "_text_key"], DOC,
                                  scoring.raw_tokens(TEXT), "tf_idf")
@@ -248,10 +235,6 @@ def attach_scores(training: DataFrame, scores: DataFrame) -> DataFrame:
     return joined.withColumn("score", F.col("score") + F.lit(1.0))
 
 
-def concat_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    return counting.concat_documents(K.cohort(spark, source_dir), DOC, TEXT, order=["uid"])
-
-
 def doc_wordpunct_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return counting.doc_wordpunct_counts(K.cohort(spark, source_dir), DOC, TEXT,
                                          K.stop_words(spark, source_dir, LANG))

@@ -89,21 +89,3 @@ def read_encoded_csv(spark: SparkSession, path: str, encoding: str) -> DataFrame
 def source_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One of the Parquet tables of a source folder, ``<source_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
-
-
-def wide_source_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """A source table read for per-row work, spread over the cores when it is small."""
-    return spread(source_table(spark, source_dir, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Repartition a small input that has fewer partitions than the cluster has cores.
-
-    A large table already arrives in many splits and is returned untouched (no shuffle); a
-    small file stored as one or two row groups would otherwise run every per-row stage in one
-    or two tasks.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -37,13 +37,13 @@ def test_parse_float(spark):
 
 
 def test_parse_timestamp(spark):
-    vals = ["2020-02-30", "2020-1-5", "2020-01-05 10:00:00", "2020-01-05", "", None]
+    vals = ["2020-02-30", "2020-1-5", "2020-01-05 10:00:00", "2020-01-05", "", None, "2020-01-05\n"]
     got = [r[0] for r in one_col(spark, vals).select(C.parse_timestamp("v", "yyyy-MM-dd")).collect()]
-    assert got == [None, None, None, datetime.datetime(2020, 1, 5), None, None]
-    vals = ["2020-01-05 10:11:12", "2020-01-05", "2020-01-05 25:00:00"]
+    assert got == [None, None, None, datetime.datetime(2020, 1, 5), None, None, None]
+    vals = ["2020-01-05 10:11:12", "2020-01-05", "2020-01-05 25:00:00", "2020-01-05 10:00:60"]
     got = [r[0] for r in one_col(spark, vals)
            .select(C.parse_timestamp("v", "yyyy-MM-dd HH:mm:ss")).collect()]
-    assert got == [datetime.datetime(2020, 1, 5, 10, 11, 12), None, None]
+    assert got == [datetime.datetime(2020, 1, 5, 10, 11, 12), None, None, None]
 
 
 def test_clean_category(spark):
@@ -76,5 +76,7 @@ def test_clean_text(spark):
 
 
 def test_tokenize(spark):
+    joined = one_col(spark, ["x\u203fy\u200d_z"]).select(T.word_punct_tokens("v")).first()[0]
+    assert joined == ["x", "\u203f", "y", "\u200d", "_z"]
     got = one_col(spark, ["Año 2020, S.A.S.", "", None]).select(T.word_punct_tokens("v")).collect()
     assert [r[0] for r in got] == [["Año", "2020", ",", "S", ".", "A", ".", "S", "."], [], []]

@@ -72,3 +72,14 @@ def test_profile(spark):
 def test_distinct_estimate_exact_when_small(spark):
     df = spark.createDataFrame([(f"t{i % 97}",) for i in range(5000)], "t string")
     assert df.agg(profiling.approx_distinct("t")).first()[0] == 97
+
+
+def test_bin_edges_are_exact(spark):
+    row = spark.createDataFrame([(602, 2_006_667)], "n long, total long")
+    assert row.select(profiling.fixed_width_bin(F.col("n"), F.col("total"), 10_000, 10)).first()[0] == 3
+
+
+def test_breaks_of_many_values():
+    """Five dense runs of values with gaps between them: the gaps are the best breaks."""
+    values = [run * 1_000_000 + i for run in range(5) for i in range(10_000)]
+    assert profiling.fisher_breaks(values, [1.0] * len(values), 5) == [run * 1_000_000 + 9_999 for run in range(5)]

@@ -39,7 +39,6 @@ CASES = [
     (contracts.recode_values, duckdb_sql.RECODED_DEPARTMENTS_SQL),
     (contracts.parse_timestamps, duckdb_sql.PARSED_TIMESTAMPS_SQL),
     (text_model.top_terms, duckdb_sql.LOWEST_CLASS_TERMS_SQL),
-    (text_model.concat_documents, duckdb_sql.CLASS_DOCUMENTS_SQL),
     (books.book_tf_histogram, duckdb_sql.BOOK_TF_HISTOGRAM_SQL),
     (books.chapter_term_weights, duckdb_sql.CHAPTER_TERM_WEIGHTS_SQL),
     (books.book_top_terms, duckdb_sql.BOOK_TOP_TERMS_SQL),

@@ -52,16 +52,17 @@ def test_scoring_forms_agree(spark):
     assert normalized["r2"] == pytest.approx(0.313890)
 
 
-def test_score_with_map_paths_agree(spark, odd_dir, monkeypatch):
+def test_score_with_map_equals_map_lookups(spark, odd_dir):
     from termweave.plans import text_model
 
-    def scores():
-        return sorted((r.uid, r.clase, round(r.score, 12))
-                      for r in text_model.score_with_map(spark, odd_dir).collect())
+    model = text_model.ClassModel(spark, odd_dir, "map_lookups")
+    rows = text_model.K.training_rows(model.cohort)
+    maps = scoring.weight_maps(model.tfidf(), text_model.DOC, "tf_idf")
+    by_map = scoring.score_rows_with_maps(rows, maps, text_model.DOC, scoring.raw_tokens(text_model.TEXT), keep=["uid"])
 
-    monkeypatch.setattr(text_model, "MAP_SCORING_LIMIT", 10**9)
-    by_map = scores()
-    monkeypatch.setattr(text_model, "MAP_SCORING_LIMIT", 0)
-    by_join = scores()
-    assert by_map == by_join
-    assert len(by_map) == text_model.K.training_rows(text_model.K.cohort(spark, odd_dir)).count()
+    def scores(df):
+        return sorted((r.uid, r.clase, round(r.score, 12)) for r in df.collect())
+
+    got = scores(text_model.score_with_map(spark, odd_dir))
+    assert got == scores(by_map)
+    assert len(got) == rows.count()
