@@ -104,9 +104,8 @@ def mixtures(table: np.ndarray, text: np.ndarray, offsets: np.ndarray) -> tuple[
     likelihood = np.exp(np.maximum(logs - logs.max(axis=1, keepdims=True), -60))
     counts = np.diff(rows)
     shares, _ = _shares(likelihood, rows, np.ones((len(full), table.shape[1])))
-    order = np.argsort(-shares, axis=1, kind="stable")
-    rank = np.argsort(order, axis=1)
-    kept, value = rank[:, :1] * 0 + order[:, :1], np.full(len(full), -np.inf)
+    rank = np.argsort(np.argsort(-shares, axis=1, kind="stable"), axis=1)
+    value = np.full(len(full), -np.inf)
     growing, top = np.arange(len(full)), shares.copy()
     for size in range(1, table.shape[1] + 1):
         number = np.repeat(np.isin(np.arange(len(full)), growing), counts)
