@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from termweave.functions import cleaning as C
 from termweave.lake import Lake
-from termweave.operators.cleaning import ColumnDictionary, clean_table
+from termweave.operators.cleaning import ColumnDictionary, clean_table, cleaning_losses
 from termweave.operators.profiling import classify_natural_breaks
 from termweave.operators.profiling import profile_columns as profile_numeric
 from termweave.operators.ranking import top_n
@@ -219,6 +219,11 @@ def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile_numeric(cohort(spark, source_dir), NUMERIC_PROFILE_COLUMNS)
 
 
+def data_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing values, and those that cleaning loses, of every typed column of the extract."""
+    return cleaning_losses(raw_contracts(spark, source_dir), CONTRACTS_DICTIONARY)
+
+
 def contracts_by_year_class(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohort(spark, source_dir).groupBy("anno_firma_del_contrato", "clase") \
         .agg(F.count(F.lit(1)).alias("n"))

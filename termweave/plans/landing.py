@@ -2,13 +2,12 @@
 
 A batch run ingests every contract file not seen before: files whose bytes equal an earlier
 file's (by arrival, then name) are skipped, each file's header must name the extract's columns,
-lines with the wrong number of fields go to a quarantine table, and the other lines are typed
-and cleaned like the extract and appended to the bronze table.
+and every line is stored once: typed and cleaned like the extract, or quarantined with a reason.
 
-Runs are idempotent. Every run has a batch id; its rows, its quarantined lines and the list of
-files it ingested are written as that batch's partition with dynamic partition overwrite. A run
-that dies half-way is redone under the same id and replaces its own partial output, and a file
-already in the ingested list is never ingested again, so a rerun adds nothing.
+Runs are idempotent. Every run has a batch id; its lines and the list of files it ingested are
+written as that batch's partition with dynamic partition overwrite. A run that dies half-way is
+redone under the same id and replaces its own partial output, and a file already in the ingested
+list is never ingested again, so a rerun adds nothing.
 """
 
 from __future__ import annotations
@@ -17,12 +16,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from termweave.functions import cleaning as C
 from termweave.lake import Lake
 from termweave.operators import sections
+from termweave.operators.batched import (BATCH_COL, BatchedTable, read_batches,
+                                         write_batch)
 from termweave.operators.cleaning import apply_dictionary
-from termweave.operators.versions import merge_latest, path_exists, read_current
+from termweave.operators.versions import latest_versions
 from termweave.plans import contracts as K
 from termweave.plans.text_model import ClassModel, score_combinations
 from termweave.sources import landing as L
@@ -30,30 +32,22 @@ from termweave.sources.tables import source_table
 
 CONTRACT_PREFIX = "contratos/"
 BOOK_PREFIX = "libros/"
-BATCH_COL = "batch_id"
 REJECT_HEADER = "header"
 REJECT_FIELDS = "field_count"
-INGESTED_FILES_SCHEMA = "file_name string, received_at timestamp, content_hash string, batch_id int"
+LANDED_FILE_SCHEMA = "file_name string, received_at timestamp, encoding string, content binary"
+INGESTED_FILE_SCHEMA = StructType().add("file_name", "string").add("received_at", "timestamp") \
+    .add("content_hash", "string")
 
 
-def landing_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    return source_table(spark, source_dir, "landing_files")
+def landing_files(spark: SparkSession, source_dir: str, name: str = "landing_files") -> DataFrame:
+    files = source_table(spark, source_dir, name)
+    return files.withColumn("received_at", F.col("received_at").cast("timestamp"))
 
 
-def with_hash(files: DataFrame) -> DataFrame:
-    return files.withColumn("content_hash", F.sha2(F.col("content"), 256))
-
-
-def first_deliveries(files: DataFrame) -> DataFrame:
-    """Drop files whose bytes equal an earlier file's (by received_at, then file_name).
-
-    Only the small ``(name, time, hash)`` table is shuffled to choose the first copy; file
-    contents stay where they are and are filtered by a semi join on the name.
-    """
-    meta = files.select("file_name", "received_at", "content_hash")
-    firsts = meta.groupBy("content_hash").agg(
-        F.min_by("file_name", F.struct("received_at", "file_name")).alias("file_name"))
-    return files.join(firsts.select("file_name"), on="file_name", how="left_semi")
+def first_deliveries(hashed: DataFrame) -> DataFrame:
+    """Of files with equal bytes, the one delivered first (by received_at, then file_name)."""
+    first = F.min(F.struct("received_at", "file_name")).alias("_first")
+    return hashed.groupBy("content_hash").agg(first).select("_first.*", "content_hash")
 
 
 def parsed_lines(files: DataFrame) -> DataFrame:
@@ -64,31 +58,33 @@ def parsed_lines(files: DataFrame) -> DataFrame:
     """
     decoded = files.select("file_name", "received_at",
                            L.decode_text("content", "encoding").alias("_text"))
-    first_line = F.regexp_extract(F.col("_text"), r"^([^\r\n]*)", 1)
     expected = F.array(*[F.lit(c) for c in K.CONTRACT_COLUMNS])
-    header_ok = F.transform(L.csv_fields(first_line), lambda f: C.clean_name_col(f)) == expected
+    header_ok = F.transform(L.csv_fields(L.first_line("_text")), C.clean_name_col) == expected
     with_verdict = decoded.withColumn("header_ok", F.coalesce(header_ok, F.lit(False)))
     lines = L.file_lines(with_verdict, F.col("_text"), ["file_name", "received_at", "header_ok"])
     data = lines.where((F.col("line_number") > 1) & ~L.is_blank("line"))
-    fields = L.csv_fields("line")
     return data.select("file_name", "received_at", "line_number", "line", "header_ok",
-                       fields.alias("fields"), F.size(fields).alias("fields_n"))
+                       L.csv_fields("line").alias("fields"))
+
 
+def contract_lines(files: DataFrame) -> DataFrame:
+    """One row per data line: typed and cleaned like the extract, or with a reason to reject it.
 
-def typed_rows(parsed: DataFrame) -> DataFrame:
-    """Lines that parse, typed and cleaned like the extract, with their origin."""
-    good = parsed.where(F.col("header_ok") & (F.col("fields_n") == len(K.CONTRACT_COLUMNS)))
-    strings = good.select(
-        *[L.field_or_null(F.col("fields"), i).alias(c) for i, c in enumerate(K.CONTRACT_COLUMNS)],
-        "file_name", "received_at", "line_number")
+    A rejected line keeps its text and has no contract values.
+    """
+    fields_ok = F.size("fields") == len(K.CONTRACT_COLUMNS)
+    reason = F.when(~F.col("header_ok"), REJECT_HEADER).when(~fields_ok, REJECT_FIELDS)
+    judged = parsed_lines(files).withColumn("reason", reason)
+    good = F.when(F.col("reason").isNull(), F.col("fields"))
+    strings = judged.select(
+        *[L.field_or_null(good, i).alias(c) for i, c in enumerate(K.CONTRACT_COLUMNS)],
+        "file_name", "received_at", "line_number", "reason", F.size("fields").alias("fields"),
+        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"))
     return apply_dictionary(strings, K.CONTRACTS_DICTIONARY)
 
 
-def malformed(parsed: DataFrame) -> DataFrame:
-    bad = parsed.where(~F.col("header_ok") | (F.col("fields_n") != len(K.CONTRACT_COLUMNS)))
-    reason = F.when(~F.col("header_ok"), F.lit(REJECT_HEADER)).otherwise(F.lit(REJECT_FIELDS))
-    return bad.select("file_name", "line_number", F.col("fields_n").cast("int").alias("fields"),
-                      "line", reason.alias("reason"))
+def line_schema(spark: SparkSession) -> StructType:
+    return contract_lines(spark.createDataFrame([], LANDED_FILE_SCHEMA)).schema
 
 
 @dataclass(frozen=True)
@@ -98,93 +94,65 @@ class ContractLanding:
     lake: Lake
 
     @property
-    def rows_path(self) -> str:
-        return self.lake.path("bronze", "contract_batches")
-
-    @property
-    def quarantine_path(self) -> str:
-        return self.lake.path("bronze", "contract_quarantine")
+    def lines_path(self) -> str:
+        return self.lake.path("bronze", "contract_lines")
 
     @property
     def files_path(self) -> str:
         return self.lake.path("bronze", "ingested_files")
 
-    @property
-    def current_path(self) -> str:
-        return self.lake.path("silver", "current_contracts")
-
-    def _append(self, df: DataFrame, path: str, batch_id: int) -> None:
-        (df.withColumn(BATCH_COL, F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COL).parquet(path))
-
-    def ingested_files(self, spark: SparkSession) -> DataFrame | None:
-        if not path_exists(spark, self.files_path):
-            return None
-        return spark.read.schema(INGESTED_FILES_SCHEMA).parquet(self.files_path)
-
-    def ingested_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        files = self.ingested_files(spark)
-        return None if files is None else files.where(F.col(BATCH_COL) < batch_id)
-
-    def next_batch_id(self, spark: SparkSession) -> int:
-        files = self.ingested_files(spark)
-        if files is None:
-            return 0
-        top = files.agg(F.max(BATCH_COL)).first()[0]
-        return 0 if top is None else top + 1
+    def ingested_files(self, spark: SparkSession) -> DataFrame:
+        return read_batches(spark, self.files_path, INGESTED_FILE_SCHEMA)
 
     def new_files(self, spark: SparkSession, files: DataFrame, batch_id: int) -> DataFrame:
-        """Contract files of a batch that were never ingested, first deliveries only."""
-        contract_files = with_hash(files.where(F.col("file_name").startswith(CONTRACT_PREFIX)))
-        seen = self.ingested_before(spark, batch_id)
-        if seen is not None:
-            contract_files = contract_files.join(seen.select("content_hash"), "content_hash",
-                                                 "left_anti")
-        return first_deliveries(contract_files)
+        """Name, arrival and hash of contract files never ingested, first deliveries only."""
+        contract_files = files.where(F.col("file_name").startswith(CONTRACT_PREFIX))
+        hashed = contract_files.select("file_name", "received_at",
+                                       F.sha2("content", 256).alias("content_hash"))
+        seen = self.ingested_files(spark).where(F.col(BATCH_COL) < batch_id)
+        return first_deliveries(hashed).join(seen.select("content_hash"), "content_hash",
+                                             "left_anti")
 
     def ingest(self, spark: SparkSession, files: DataFrame, batch_id: int | None = None) -> int:
-        """Ingest one batch of landed files; returns its batch id."""
+        """Ingest one batch of landed files; returns its batch id.
+
+        A file takes long to parse for its size, so files are dealt to as many tasks as there
+        are cores rather than packed by size. The list of files is written last: a run that
+        stops before is repeated in full.
+        """
         if batch_id is None:
-            batch_id = self.next_batch_id(spark)
-        fresh = self.new_files(spark, files, batch_id).checkpoint(eager=True)
-        parsed = parsed_lines(fresh).checkpoint(eager=True)
-        self._append(typed_rows(parsed), self.rows_path, batch_id)
-        self._append(malformed(parsed), self.quarantine_path, batch_id)
-        self._append(fresh.select("file_name", "received_at", "content_hash"), self.files_path,
-                     batch_id)
+            newest = self.ingested_files(spark).agg(F.max(BATCH_COL)).first()[0]
+            batch_id = 0 if newest is None else newest + 1
+        chosen = self.new_files(spark, files, batch_id).checkpoint()
+        contents = files.join(chosen.select("file_name"), "file_name", "left_semi") \
+            .repartition(spark.sparkContext.defaultParallelism, "file_name")
+        write_batch(contract_lines(contents), self.lines_path, batch_id)
+        write_batch(chosen, self.files_path, batch_id)
         return batch_id
 
+    def lines(self, spark: SparkSession) -> DataFrame:
+        return read_batches(spark, self.lines_path, line_schema(spark))
+
     def rows(self, spark: SparkSession) -> DataFrame:
-        """All ingested rows (with their batch id); empty before the first contract file."""
-        schema = typed_rows_schema(spark)
-        if not path_exists(spark, self.rows_path):
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(self.rows_path)
+        """All ingested contract rows with their origin and batch id."""
+        return self.lines(spark).where("reason IS NULL").drop("reason", "fields", "line")
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        schema = quarantine_schema(spark)
-        if not path_exists(spark, self.quarantine_path):
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(self.quarantine_path)
-
-
-def _empty_parsed(spark: SparkSession) -> DataFrame:
-    empty = spark.createDataFrame([], "file_name string, received_at timestamp, "
-                                  "encoding string, content binary")
-    return parsed_lines(with_hash(empty))
-
+        """Lines that hold no contract row, with the reason."""
+        return self.lines(spark).where("reason IS NOT NULL") \
+            .select("file_name", "line_number", "fields", "line", "reason", BATCH_COL)
 
-def typed_rows_schema(spark: SparkSession):
-    return typed_rows(_empty_parsed(spark)).withColumn(BATCH_COL, F.lit(0)).schema
-
-
-def quarantine_schema(spark: SparkSession):
-    return malformed(_empty_parsed(spark)).withColumn(BATCH_COL, F.lit(0)).schema
+    def current(self, spark: SparkSession) -> BatchedTable:
+        """The newest version of every contract, from the extract and all batches."""
+        schema = version_rows(self.rows(spark), True).schema
+        return BatchedTable(self.lake.path("silver", "contract_versions"), schema,
+                            lambda rows: latest_versions(rows, "uid", VERSION_ORDER))
 
 
 # Extract rows rank below batch rows when load dates tie; later arrivals and lines win next.
 VERSION_ORDER = ["fecha_de_cargue_en_el_secop", "_source_rank", "_received_at", "_file_name",
                  "_line_number"]
+EXTRACT_BATCH = -1      # the extract's rows come before the first landed batch
 
 
 def version_rows(rows: DataFrame, from_batch: bool) -> DataFrame:
@@ -199,17 +167,12 @@ def version_rows(rows: DataFrame, from_batch: bool) -> DataFrame:
     return rows.select(*K.CONTRACT_COLUMNS, *extra)
 
 
-def current_contracts(current: DataFrame) -> DataFrame:
-    return current.select(*K.CONTRACT_COLUMNS)
-
-
 # ---------------------------------------------------------------------------------- queries
 
 def clean_column_names(spark: SparkSession, source_dir: str) -> DataFrame:
     files = landing_files(spark, source_dir).where(F.col("file_name").startswith(CONTRACT_PREFIX))
-    lines = L.file_lines(files, L.decode_text("content", "encoding"), ["file_name"])
-    header = lines.where(F.col("line_number") == 1)
-    names = header.select("file_name", F.posexplode(L.csv_fields("line")).alias("_p", "raw_name"))
+    header = L.csv_fields(L.first_line(L.decode_text("content", "encoding")))
+    names = files.select("file_name", F.posexplode(header).alias("_p", "raw_name"))
     names = names.select("file_name", (F.col("_p") + 1).cast("int").alias("position"),
                          "raw_name", C.clean_name_col("raw_name").alias("clean_name"))
     dupes = names.groupBy("file_name", "clean_name").agg(F.count(F.lit(1)).alias("_k"))
@@ -231,14 +194,15 @@ def malformed_contract_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upsert_contract_versions(spark: SparkSession, source_dir: str) -> DataFrame:
-    lake = Lake.fresh(spark, "upsert_contract_versions")
-    flow = ContractLanding(lake)
+    """Merge the extract and the landed batches; the stored table holds one row per contract."""
+    flow = ContractLanding(Lake.fresh(spark, "upsert_contract_versions"))
+    current = flow.current(spark)
     extract = K.bronze(K.raw_contracts(spark, source_dir))
-    merge_latest(spark, flow.current_path, version_rows(extract, False), "uid", VERSION_ORDER)
-    flow.ingest(spark, landing_files(spark, source_dir))
-    merge_latest(spark, flow.current_path, version_rows(flow.rows(spark), True), "uid",
-                 VERSION_ORDER)
-    return current_contracts(read_current(spark, flow.current_path))
+    current.append(version_rows(extract, False), EXTRACT_BATCH)
+    batch_id = flow.ingest(spark, landing_files(spark, source_dir))
+    current.append(version_rows(flow.rows(spark), True), batch_id)
+    current.compact(spark)
+    return current.read(spark).select(*K.CONTRACT_COLUMNS)
 
 
 def score_contract_batches(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from termweave.plans import contracts as K
 DOC = "clase"
 TEXT = "objeto_del_contrato_a_la_firma"
 LANG = "es"
+COMBINATION = ["uid", DOC, "_text_key"]     # a description within its contract and class
 TFIDF_COLUMNS = ["clase", "token", "n", "global_n", "total", "tf", "p_ij", "idf", "tf_idf"]
 TFENT_COLUMNS = ["clase", "token", "n", "global_n", "total", "tf", "p_ij", "entropy_weight",
                  "tf_ent"]
@@ -84,10 +85,11 @@ class ClassModel:
 def combinations(cohort_rows: DataFrame) -> DataFrame:
     """Distinct ``(uid, clase, description)`` combinations, keyed by a hash of the text.
 
-    The hash lets exploded tokens carry a short key instead of the whole description.
+    The 64-bit hash lets exploded tokens carry a short key instead of the whole description; it
+    only has to tell apart the few texts of one contract.
     """
     distinct = cohort_rows.select("uid", DOC, TEXT).distinct()
-    return distinct.withColumn("_text_key", F.sha2(F.col(TEXT), 256))
+    return distinct.withColumn("_text_key", F.xxhash64(TEXT))
 
 
 def score_combinations(cohort_rows: DataFrame, weights: DataFrame, weight: str,
@@ -95,7 +97,7 @@ def score_combinations(cohort_rows: DataFrame, weights: DataFrame, weight: str,
     """``uid, score`` per distinct combination whose class has weights."""
     combos = combinations(cohort_rows)
     toks = scoring.normalized_tokens(TEXT) if normalized else scoring.raw_tokens(TEXT)
-    scored = scoring.score_texts(combos, weights, ["uid", DOC, "_text_key"], DOC, toks, weight)
+    scored = scoring.score_texts(combos, weights, COMBINATION, DOC, toks, weight)
     return scored.select("uid", "score")
 
 
@@ -184,13 +186,10 @@ def score_with_map(spark: SparkSession, source_dir: str) -> DataFrame:
     weights = model.tfidf()
     # Distinct combinations are scored by joins, then fanned back out to rows.
     combos = combinations(rows)
-    scored = scoring.score_texts(combos, weights, ["uid", DOC, "_text_key"], DOC,
+    scored = scoring.score_texts(combos, weights, COMBINATION, DOC,
                                  scoring.raw_tokens(TEXT), "tf_idf")
-    keyed = rows.select("uid", DOC, F.sha2(F.col(TEXT), 256).alias("_text_key"))
-    # NULL descriptions have a NULL key and still get their score of 0: match keys null-safely.
-    on = ((keyed["uid"] == scored["uid"]) & (keyed[DOC] == scored[DOC])
-          & keyed["_text_key"].eqNullSafe(scored["_text_key"]))
-    return keyed.join(scored, on, "inner").select(keyed["uid"], keyed[DOC], scored["score"])
+    keyed = rows.select("uid", DOC, F.xxhash64(TEXT).alias("_text_key"))
+    return keyed.join(scored, COMBINATION).select("uid", DOC, "score")
 
 
 def score_contracts_tfidf(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -209,7 +208,7 @@ def score_rows_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
     model = ClassModel(spark, source_dir, "score_rows_normalized")
     schemes = ("tf_idf", "tf_ent")
     combos = combinations(model.cohort)
-    scored = scoring.score_texts_by(combos, model.weights(), ["uid", DOC, "_text_key"], DOC,
+    scored = scoring.score_texts_by(combos, model.weights(), COMBINATION, DOC,
                                     scoring.normalized_tokens(TEXT), {s: s for s in schemes})
     long = F.inline(F.array(*[F.struct(F.lit(s).alias("scheme"), F.col(s).alias("score"))
                               for s in schemes]))
@@ -221,7 +220,7 @@ def training_with_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     training = K.training_rows(model.cohort)
     schemes = ("tf_idf", "tf_ent")
     both = scoring.score_texts_by(combinations(model.cohort), model.weights(),
-                                  ["uid", DOC, "_text_key"], DOC, scoring.raw_tokens(TEXT),
+                                  COMBINATION, DOC, scoring.raw_tokens(TEXT),
                                   {s: s for s in schemes})
     both = model.lake.store(spark, both.select("uid", *schemes), "gold", "scores")
     parts = [attach_scores(training, both.select("uid", F.col(s).alias("score")))

@@ -57,6 +57,11 @@ def file_lines(files: DataFrame, text: Column, keep: list[str]) -> DataFrame:
         .select(*keep, (F.col("_pos") + 1).cast("bigint").alias("line_number"), "line")
 
 
+def first_line(text: Column | str) -> Column:
+    """Everything before the first line end."""
+    return F.regexp_extract(_col(text), r"^([^\r\n]*)", 1)
+
+
 def is_blank(line: Column | str) -> Column:
     return _col(line).rlike(r"^\s*$")
 
