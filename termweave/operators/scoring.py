@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions import text as T
+from termweave.operators.counting import with_bag
 
 
 def _cols(names: str | Sequence[str]) -> list[str]:
@@ -65,19 +66,21 @@ def score_texts_by(rows: DataFrame, weights: DataFrame, key: str | Sequence[str]
                    tokens: Column, outputs: dict[str, str], token: str = "token") -> DataFrame:
     """The join form for several weight columns at once: ``{output column: weight column}``.
 
-    One explode, one join and one aggregate serve every scheme.
+    Tokens are counted within each row first, so the join gets one row per distinct token. One
+    join and one aggregate serve every scheme.
     """
     keys = _cols(key)
     if group not in keys:
         raise ValueError("the row key must include the group column")
     groups = weights.select(group).distinct()
     modelled = rows.join(groups, on=group, how="left_semi")
-    occurrences = modelled.select(*keys, F.explode_outer(tokens).alias(token))
+    counted = with_bag(modelled.select(*keys, tokens.alias("_tokens")), F.col("_tokens"), "_bag") \
+        .select(*keys, F.inline_outer("_bag").alias(token, "_n"))
     w = weights.select(group, token, *[F.col(c).cast("double").alias(f"_w_{o}")
                                        for o, c in outputs.items()])
-    scored = occurrences.join(w, on=[group, token], how="left")
+    scored = counted.join(w, on=[group, token], how="left")
     return scored.groupBy(*keys).agg(*[
-        F.sum(F.coalesce(F.col(f"_w_{o}"), F.lit(0.0))).alias(o) for o in outputs])
+        F.sum(F.coalesce(F.col("_n") * F.col(f"_w_{o}"), F.lit(0.0))).alias(o) for o in outputs])
 
 
 def raw_tokens(text: Column | str) -> Column:
