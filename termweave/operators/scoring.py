@@ -61,25 +61,52 @@ def score_texts(rows: DataFrame, weights: DataFrame, key: str | Sequence[str], g
     return score_texts_by(rows, weights, key, group, tokens, {"score": weight}, token)
 
 
-def score_texts_by(rows: DataFrame, weights: DataFrame, key: str | Sequence[str], group: str,
-                   tokens: Column, outputs: dict[str, str], token: str = "token") -> DataFrame:
+def score_texts_by(rows: DataFrame, weights: DataFrame, key: str | Sequence[str],
+                   group: str | Sequence[str], tokens: Column, outputs: dict[str, str],
+                   token: str = "token") -> DataFrame:
     """The join form for several weight columns at once: ``{output column: weight column}``.
 
     One explode, one join and one aggregate serve every scheme.
     """
-    keys = _cols(key)
-    if group not in keys:
-        raise ValueError("the row key must include the group column")
-    groups = weights.select(group).distinct()
+    keys, group = _cols(key), _cols(group)
+    if not set(group) <= set(keys):
+        raise ValueError("the row key must include the group columns")
+    groups = weights.select(*group).distinct()
     modelled = rows.join(groups, on=group, how="left_semi")
     occurrences = modelled.select(*keys, F.explode_outer(tokens).alias(token))
-    w = weights.select(group, token, *[F.col(c).cast("double").alias(f"_w_{o}")
-                                       for o, c in outputs.items()])
-    scored = occurrences.join(w, on=[group, token], how="left")
+    w = weights.select(*group, token, *[F.col(c).cast("double").alias(f"_w_{o}")
+                                        for o, c in outputs.items()])
+    scored = occurrences.join(w, on=[*group, token], how="left")
     return scored.groupBy(*keys).agg(*[
         F.sum(F.coalesce(F.col(f"_w_{o}"), F.lit(0.0))).alias(o) for o in outputs])
 
 
+def suggest_groups(rows: DataFrame, weights: DataFrame, key: str | Sequence[str], group: str,
+                   tokens: Column, weight: str, token: str = "token", digits: int = 12) -> DataFrame:
+    """The group whose vocabulary fits each text best: ``key..., group, score, runner_up_score``.
+
+    A group's score is the sum of its weights over the text's token occurrences, rounded to
+    ``digits``; equal scores go to the first group name. Where no score is above 0 (no known
+    token, NULL or empty text), the group is NULL and both scores are 0. ``rows`` must be unique
+    on ``key``. A token that all groups share weighs nothing under tf-idf, so the most frequent
+    tokens meet no weight in the join. A text holds at most one score per group.
+    """
+    keys = _cols(key)
+    known = weights.where(F.col(weight) > 0).select(group, token, F.col(weight).cast("double").alias("_w"))
+    occurrences = rows.select(*keys, F.explode_outer(tokens).alias(token))
+    scores = occurrences.join(known, token, "left").groupBy(*keys, group) \
+        .agg(F.round(F.sum("_w"), digits).alias("_score"))
+    ranked = F.array_sort(F.collect_list(
+        F.when(F.col("_score") > 0, F.struct((-F.col("_score")).alias("lost"), F.col(group).alias("name")))))
+    best = scores.groupBy(*keys).agg(ranked.alias("_ranked"))
+
+    def score(place: int) -> Column:
+        return F.coalesce(-F.get("_ranked", F.lit(place))["lost"], F.lit(0.0))
+
+    return best.select(*keys, F.get("_ranked", F.lit(0))["name"].alias(group),
+                       score(0).alias("score"), score(1).alias("runner_up_score"))
+
+
 def raw_tokens(text: Column | str) -> Column:
     """Tokens of raw text as the scorer sees them: split on white space, nothing else."""
     return T.whitespace_tokens(text)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.lake import Lake
-from termweave.operators import counting, profiling, sections, weighting
+from termweave.operators import counting, profiling, scoring, sections, weighting
 from termweave.operators.wordcloud import word_frequencies
 from termweave.plans import contracts as K
 from termweave.plans.text_model import top_terms_by_scheme
@@ -21,15 +21,21 @@ from termweave.sources.tables import source_table
 LANG = "en"
 BOOK_WEIGHT_COLUMNS = ["book", "token", "n", "global_n", "total", "tf", "p_ij", "idf", "tf_idf",
                        "entropy_weight", "tf_ent"]
+CHAPTER = ["book", "chapter"]
+CHAPTER_WEIGHT_COLUMNS = [*CHAPTER, "token", "n", "total", "tf", "idf", "tf_idf", "entropy_weight",
+                          "tf_ent"]
 
 
 def book_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return source_table(spark, source_dir, "book_lines")
 
 
+BRONZE_COLUMNS = ["text", "book", "chapter"]
+
+
 def bronze_books(labelled: DataFrame) -> DataFrame:
-    """Kept lines as ``text, book, chapter``."""
-    return labelled.where("kept").select("text", "book", F.col("section").alias("chapter"))
+    """Kept lines as ``_c0, text, book, chapter``."""
+    return labelled.where("kept").select("_c0", "text", "book", F.col("section").alias("chapter"))
 
 
 class BookModel:
@@ -61,6 +67,17 @@ class BookModel:
                                                       "gold", "book_weights")
         return self._tables["weights"]
 
+    def chapter_weights(self) -> DataFrame:
+        """Weights with each chapter of each book as its own document."""
+        if "chapter_weights" not in self._tables:
+            stops = K.stop_words(self.spark, self.source_dir, LANG)
+            counts = counting.doc_token_counts(self.bronze(), CHAPTER, "text", stops)
+            counts = self.lake.store(self.spark, counts, "silver", "chapter_token_counts")
+            w = weighting.weigh_terms(counts, CHAPTER, schemes=("tf_idf", "tf_ent"))
+            self._tables["chapter_weights"] = self.lake.store(
+                self.spark, w.select(*CHAPTER_WEIGHT_COLUMNS), "gold", "chapter_weights")
+        return self._tables["chapter_weights"]
+
 
 # ---------------------------------------------------------------------------------- queries
 
@@ -78,7 +95,7 @@ def label_sections(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_books_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
-    return BookModel(spark, source_dir, "books_bronze").bronze()
+    return BookModel(spark, source_dir, "books_bronze").bronze().select(*BRONZE_COLUMNS)
 
 
 def chapters_per_book(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -101,13 +118,16 @@ def book_top_terms(spark: SparkSession, source_dir: str, n: int = 15) -> DataFra
 
 
 def chapter_term_weights(spark: SparkSession, source_dir: str) -> DataFrame:
-    model = BookModel(spark, source_dir, "chapter_term_weights")
-    stops = K.stop_words(spark, source_dir, LANG)
-    counts = counting.doc_token_counts(model.bronze(), ["book", "chapter"], "text", stops)
-    counts = model.lake.store(spark, counts, "silver", "chapter_token_counts")
-    w = weighting.weigh_terms(counts, ["book", "chapter"], schemes=("tf_idf", "tf_ent"))
-    return w.select("book", "chapter", "token", "n", "total", "tf", "idf", "tf_idf",
-                    "entropy_weight", "tf_ent")
+    return BookModel(spark, source_dir, "chapter_term_weights").chapter_weights()
+
+
+def score_books_by_chapter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of its own chapter's vocabulary each book line carries, under both schemes."""
+    model = BookModel(spark, source_dir, "score_books_by_chapter")
+    scores = scoring.score_texts_by(
+        model.bronze(), model.chapter_weights(), ["_c0", *CHAPTER], CHAPTER,
+        scoring.raw_tokens("text"), {"score_tf_idf": "tf_idf", "score_tf_ent": "tf_ent"})
+    return model.lake.store(spark, scores, "gold", "line_scores")
 
 
 def book_tf_histogram(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -243,11 +243,11 @@ def top_departments_by_class(spark: SparkSession, source_dir: str, n: int = 5) -
 
 
 def addition_rate_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
-    return addition_rate(cohort(spark, source_dir))
+    return addition_rate(cohort(spark, source_dir), "clase")
 
 
-def addition_rate(cohort_rows: DataFrame) -> DataFrame:
-    return cohort_rows.groupBy("clase").agg(
+def addition_rate(cohort_rows: DataFrame, *groups: str) -> DataFrame:
+    return cohort_rows.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.col("binary_adiciones").cast("double")).alias("per_adiciones"))
 
@@ -257,6 +257,12 @@ def addition_rate(cohort_rows: DataFrame) -> DataFrame:
 BREAK_CLASSES = 5
 
 
+def with_regions(per_department: DataFrame, spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per department with their region; a department that the map lacks vanishes."""
+    regions = region_names(spark, source_dir)
+    return per_department.join(regions, F.col("departamento_entidad") == F.col("nombre_clean"))
+
+
 def region_metric(spark: SparkSession, source_dir: str, metric: str) -> DataFrame:
     """Per-department metric joined to the region dimension and classed by natural breaks.
 
@@ -271,9 +277,7 @@ def region_metric(spark: SparkSession, source_dir: str, metric: str) -> DataFram
     }
     per_dept = cohort(spark, source_dir).groupBy("departamento_entidad") \
         .agg(aggs[metric].alias(metric))
-    regions = region_names(spark, source_dir)
-    joined = per_dept.join(regions, per_dept["departamento_entidad"] == regions["nombre_clean"], "inner")
-    out = joined.select("codigo", "nombre_clean", "geometria_wkt", metric)
+    out = with_regions(per_dept, spark, source_dir).select("codigo", "nombre_clean", "geometria_wkt", metric)
     # Stored, so that breaks and classes come from the same sums.
     out = Lake.fresh(spark, f"region_{metric}").store(spark, out, "gold", metric)
     return classify_natural_breaks(out, metric, BREAK_CLASSES)
@@ -283,6 +287,18 @@ def region_addition_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return region_metric(spark, source_dir, "per_adiciones")
 
 
+def region_addition_rate_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of contracts with additions per product class and region, for one map per class.
+
+    Break classes are found over all maps together, so that they share one legend.
+    """
+    rates = addition_rate(cohort(spark, source_dir), "clase", "departamento_entidad")
+    out = with_regions(rates, spark, source_dir).select(
+        "clase", "nombre", "codigo", "nombre_clean", "geometria_wkt", "n", "per_adiciones")
+    out = Lake.fresh(spark, "region_rate_by_class").store(spark, out, "gold", "per_adiciones")
+    return classify_natural_breaks(out, "per_adiciones", BREAK_CLASSES)
+
+
 def region_total_amount(spark: SparkSession, source_dir: str) -> DataFrame:
     return region_metric(spark, source_dir, "total_contrato")
 

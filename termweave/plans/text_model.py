@@ -215,6 +215,20 @@ def score_rows_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
     return scored.select("uid", long).select("scheme", "uid", "score")
 
 
+def suggest_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A product class for every description whose contract code names none.
+
+    Descriptions are normalised like the vocabulary and compared with the tf-idf weights of all
+    named classes.
+    """
+    model = ClassModel(spark, source_dir, "suggest_classes")
+    unnamed = combinations(model.cohort.where(F.col(DOC) == K.NO_CLASS))
+    named = model.tfidf().where(F.col(DOC) != K.NO_CLASS)
+    found = scoring.suggest_groups(unnamed, named, ["uid", "_text_key"], DOC,
+                                   scoring.normalized_tokens(TEXT), "tf_idf")
+    return found.select("uid", F.col(DOC).alias("suggested_class"), "score", "runner_up_score")
+
+
 def training_with_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     model = ClassModel(spark, source_dir, "training_with_scores")
     training = K.training_rows(model.cohort)
