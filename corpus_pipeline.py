@@ -19,7 +19,7 @@ from termweave.llm.jobs import MIX_SHARE, SOURCE_WEIGHTS
 from termweave.llm.language import UNKNOWN, identify_languages, learn_languages
 from termweave.llm.near_duplicates import group_near_duplicates
 from termweave.llm.personal_data import replace_personal_data
-from termweave.llm.source_mix import mix_sources
+from termweave.llm.source_mix import cut_texts, mix_sources
 from termweave.sources.tables import source_table
 
 CLEAR_LANGUAGE = 0.4       # least share of a text's leading language
@@ -52,9 +52,17 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that the mixture takes words of, with ``size``, ``target`` of the source, and ``taken``."""
-    given, _ = mix_sources(docs, "doc_id", "text", "source", SOURCE_WEIGHTS, MIX_SHARE)
-    return docs.join(given.where("taken > 0").hint("shuffle_hash"), "doc_id")
+    """The words that the mixture takes: a row for every piece of a document that a slot holds.
+
+    ``text`` is the piece, and ``n_chars`` follows. ``shard`` and ``pass`` say where it goes, ``from_word`` and
+    ``words`` where it stood. ``size``, ``taken`` (words of the whole document) and ``target`` (of its source) repeat.
+    """
+    rows = docs.withColumn("row", F.xxhash64(*docs.columns))
+    _, taken = mix_sources(rows, "row", "text", "source", SOURCE_WEIGHTS, MIX_SHARE)
+    pieces = taken.groupBy("row").agg(F.first("size").alias("size"), F.first("target").alias("target"), F.sum("words").alias("taken"),
+                                      F.collect_list(F.struct("shard", "pass", "from_word", "words")).alias("pieces"))
+    cut = cut_texts(rows.join(pieces.hint("shuffle_hash"), "row"), "text", "pieces").withColumn("n_chars", F.length("text").cast("long"))
+    return cut.select(*docs.columns, "size", "target", "taken", "shard", "pass", "from_word", "words")
 
 
 STAGES = [

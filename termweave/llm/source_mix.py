@@ -16,11 +16,17 @@ Repeated rows count as texts of their own. Without any words all targets are zer
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from termweave.lake import Lake
+from termweave.llm.flat_text import find_words, text_slices
 
 BLOCK_WORDS = 64
 SHARD_SLOTS = 4096
@@ -28,6 +34,7 @@ MAX_SHARDS = 10_000
 MAX_PASSES = 2
 GROUPS = 4096              # hashed groups of a source's texts, each laid out by one task
 SLOTS_PER_TASK = 500_000
+CUTS_AT_ONCE = 20_000
 _WORD = r"[^\x20\x09-\x0D]++"
 
 
@@ -116,7 +123,7 @@ def mix_sources(docs: DataFrame, id_col: str, text_col: str, source_col: str, we
     """The mixture as two tables: what each text gives, and the slots with their pieces of text.
 
     The first is ``(id, size, source_size, target, taken)`` with a row for every input row. The
-    second is ``(shard, pass, id, from_word, words)``: which words of a text a slot takes.
+    second is ``(shard, pass, id, from_word, words, size, target)``: which words of a text a slot takes.
     """
     spark, lake = docs.sparkSession, Lake.fresh(docs.sparkSession, "source-mix")
     sizes = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.coalesce(F.regexp_count(text_col, F.lit(_WORD)), F.lit(0)).cast("long").alias("size"))
@@ -135,5 +142,35 @@ def mix_sources(docs: DataFrame, id_col: str, text_col: str, source_col: str, we
              .groupBy("number", "group", "place", "id", "size", "source_size", "target")
              .agg(F.coalesce(F.sum(F.col("words") * F.col("times")), F.lit(0)).cast("long").alias("taken"))
              .select(F.col("id").alias(id_col), "size", "source_size", "target", "taken"))
-    taken = slots.join(pieces, ["number", "block"]).select("shard", "pass", F.col("id").alias(id_col), "from_word", "words")
+    taken = slots.join(pieces, ["number", "block"]).select("shard", "pass", F.col("id").alias(id_col), "from_word", "words", "size", "target")
     return given, taken
+
+
+def cut_texts(docs: DataFrame, text_col: str, pieces_col: str) -> DataFrame:
+    """A row for every piece of a text, with ``text_col`` cut down to it.
+
+    ``pieces_col`` lists a text's pieces as structs with ``from_word`` and ``words``; their fields
+    become columns. White space within a piece stays as it is.
+    """
+    others = [c for c in docs.columns if c not in (text_col, pieces_col)]
+    fields = docs.schema[pieces_col].dataType.elementType
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in [docs.schema[text_col], *[docs.schema[c] for c in others], *fields])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(text_col)
+            for first, text, offsets in text_slices(texts):
+                words, data = find_words(text, offsets), text.tobytes()
+                lists = batch.column(pieces_col).slice(first, len(offsets) - 1)
+                every, owners = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
+                for a in range(0, len(every), CUTS_AT_ONCE):
+                    pieces, owner = every.slice(a, CUTS_AT_ONCE), owners[a:a + CUTS_AT_ONCE]
+                    columns = pieces.flatten()
+                    from_word, count = (columns[fields.names.index(c)].to_numpy() for c in ("from_word", "words"))
+                    begin = words.rows[owner] + from_word
+                    cuts = [data[i:j] for i, j in zip(words.starts[begin].tolist(), words.ends[begin + count - 1].tolist())]
+                    rows = pa.array(owner.astype(np.int64) + first)
+                    yield pa.RecordBatch.from_arrays([pa.array(cuts, pa.binary()).cast(texts.type), *[batch.column(c).take(rows) for c in others], *columns],
+                                                     [text_col, *others, *fields.names])
+
+    return docs.mapInArrow(cut, schema)

@@ -1,6 +1,7 @@
 """The corpus pipeline over a few documents. All texts, addresses and items are made up for the test."""
 
 import random
+from collections import Counter
 
 import corpus_pipeline
 
@@ -31,3 +32,17 @@ def test_each_decision_takes_effect(spark, tmp_path):
     empty = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, str(tmp_path)).count() == 0
+
+
+def test_texts_follow_the_mixture(spark):
+    texts = {i: " ".join(f"w{i}.{k}" + "\n" * (k % 9 == 0) for k in range(3000)) for i in range(24)}
+    source = lambda i: "a" if i < 6 else "b" if i < 20 else "c"
+    docs = spark.createDataFrame([(i, t, "en", source(i), len(t)) for i, t in texts.items()], "doc_id long, text string, lang string, source string, n_chars long")
+    got = corpus_pipeline.mix(spark, docs, "").collect()
+    words = Counter()
+    for r in got:
+        assert r.text.split() == texts[r.doc_id].split()[r.from_word:r.from_word + r.words] and r.text in texts[r.doc_id] and r.n_chars == len(r.text)
+        words[r.source] += r.words
+    targets = {r.source: r.target for r in got}
+    assert all(abs(words[s] - targets[s]) <= 256 + 0.02 * targets[s] for s in "abc")
+    assert {r["pass"] for r in got if r.source == "a"} == {0, 1}
