@@ -5,7 +5,7 @@ left and the folder of source tables, and returns a DataFrame; all but the last
 ``documents``. ``run`` stores every step's result as Parquet in the shared folder and reads it
 back for the next, so that a lost executor costs one step's work at most.
 
-Rows without a ``doc_id`` pass every step but the last, which leaves them out.
+Steps tell rows apart by a hash of what is in them, so a ``doc_id`` may repeat or be null.
 """
 
 from __future__ import annotations
@@ -25,9 +25,15 @@ from termweave.sources.tables import source_table
 CLEAR_LANGUAGE = 0.4       # least share of a text's leading language
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose id isn't listed. The hint keeps whole texts from being sorted."""
-    return docs.join(ids.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+def join_once(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Rows joined with ``chosen`` on ``row``, a hash that equal rows share; of equal rows, one stays.
+
+    Only rows that do repeat are sorted. The hint keeps the other texts from it.
+    """
+    chosen = chosen.join(rows.groupBy("row").agg(F.count("*").alias("n")), "row")
+    chosen = Lake.fresh(rows.sparkSession, "corpus").store(rows.sparkSession, chosen, "corpus", "chosen")
+    join = lambda which: rows.join(chosen.where(which).drop("n").hint("shuffle_hash"), "row")
+    return join("n = 1").unionByName(join("n > 1").dropDuplicates(["row"]))
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -37,13 +43,19 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Of near copies, keep the document with the smallest id."""
-    return without(docs, group_near_duplicates(docs, "doc_id", "text").where("NOT kept"))
+    """Of near copies and repeated rows, keep one: a document with the smallest id."""
+    rows = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    groups = group_near_duplicates(rows, "row", "text").select("row", "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = rows.select("row", "doc_id").distinct().join(groups, "row").groupBy("component_id").agg(F.min_by("row", order).alias("row"))
+    return join_once(rows, first.select("row")).select(*docs.columns)
 
 
 def drop_leaked_items(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    return without(docs, find_benchmark_items(docs, source_table(spark, source_dir, "benchmark"), "doc_id", "text", "item_id", "text"))
+    """Drop documents that hold a benchmark item. The hint keeps whole texts from being sorted."""
+    rows = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    leaked = find_benchmark_items(rows, source_table(spark, source_dir, "benchmark"), "row", "text", "item_id", "text")
+    return rows.join(leaked.select("row").distinct().hint("shuffle_hash"), "row", "left_anti").select(*docs.columns)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -55,13 +67,14 @@ def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The words that the mixture takes: a row for every piece of a document that a slot holds.
 
     ``text`` is the piece, and ``n_chars`` follows. ``shard`` and ``pass`` say where it goes, ``from_word`` and
-    ``words`` where it stood. ``size``, ``taken`` (words of the whole document) and ``target`` (of its source) repeat.
+    ``words`` where it stood. ``size``, ``taken`` (words of the whole document, equal rows together) and ``target``
+    (of its source) repeat.
     """
     rows = docs.withColumn("row", F.xxhash64(*docs.columns))
     _, taken = mix_sources(rows, "row", "text", "source", SOURCE_WEIGHTS, MIX_SHARE)
     pieces = taken.groupBy("row").agg(F.first("size").alias("size"), F.first("target").alias("target"), F.sum("words").alias("taken"),
                                       F.collect_list(F.struct("shard", "pass", "from_word", "words")).alias("pieces"))
-    cut = cut_texts(rows.join(pieces.hint("shuffle_hash"), "row"), "text", "pieces").withColumn("n_chars", F.length("text").cast("long"))
+    cut = cut_texts(join_once(rows, pieces), "text", "pieces").withColumn("n_chars", F.length("text").cast("long"))
     return cut.select(*docs.columns, "size", "target", "taken", "shard", "pass", "from_word", "words")
 
 

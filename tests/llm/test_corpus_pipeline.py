@@ -46,3 +46,16 @@ def test_texts_follow_the_mixture(spark):
     targets = {r.source: r.target for r in got}
     assert all(abs(words[s] - targets[s]) <= 256 + 0.02 * targets[s] for s in "abc")
     assert {r["pass"] for r in got if r.source == "a"} == {0, 1}
+
+
+def test_repeated_rows_and_missing_ids(spark):
+    text = lambda k: " ".join(f"w{k}.{i}" for i in range(100))
+    rows = [(7, text(1))] * 30 + [(7, text(2)), (3, text(2) + " more"), (None, text(3)), (None, text(4)), (None, text(1)), (9, text(5))]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    want = [(7, text(1)), (3, text(2) + " more"), (None, text(3)), (None, text(4)), (9, text(5))]
+    assert sorted(map(str, ((r.doc_id, r.text) for r in kept))) == sorted(map(str, want))
+
+    mixed = corpus_pipeline.mix(spark, docs, "").collect()
+    assert sum(r.words for r in mixed) <= 2 * sum(len(t.split()) for _, t in rows)
+    assert any(r.doc_id is None for r in mixed)
