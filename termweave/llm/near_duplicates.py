@@ -34,7 +34,7 @@ REGISTERS = 128
 BAND = 4
 SCALE = 1.001              # base of the registers' scale
 OFFSET = 4000              # moves the scale's exponents, -3700 to 44400, into 16 bits
-LIKELY = 0.6               # pairs whose likeliest similarity is lower are not compared in full
+LIKELY = 0.5               # pairs whose likeliest similarity is lower are not compared in full
 BLOCK_TEXTS = 2048
 BLOCK_SHINGLES = 1_500_000
 _SEEDS = mixed(np.arange(1, REGISTERS + 1, dtype=U64)) | U64(1)

@@ -69,3 +69,10 @@ def test_sketches_merge_and_tell_similarity():
     registers = nd.sketches(np.concatenate(sets), rows)
     assert (np.maximum(registers[0], registers[1]) == registers[2]).all()
     assert abs((registers[0] == registers[1]).mean() - 0.8) < 0.12
+
+
+def test_pairs_at_the_limit_are_compared():
+    """Sets with a similarity of 0.75 may, by chance, have only 70 of 128 registers in common."""
+    mine, theirs, size = np.full((1, 128), 5, np.uint16), np.full((1, 128), 5, np.uint16), np.array([100])
+    theirs[0, :29], theirs[0, 29:58] = 4, 6
+    assert nd.likely_pairs(mine, theirs, size, size).all()
