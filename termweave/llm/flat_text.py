@@ -79,13 +79,16 @@ def find_words(text: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(starts, ends, np.searchsorted(starts, offsets))
 
 
-def hash_words(text: np.ndarray, words: Words) -> np.ndarray:
+def hash_words(text: np.ndarray, words: Words, any_case: bool = True) -> np.ndarray:
     """A 64-bit hash of each word, the same wherever the word stands.
 
+    Without ``any_case``, A-Z and a-z differ.
+
     Sums of byte codes times powers of an odd base are taken once over the text; a word's sum is
     the difference of two of them, shifted back to the word's start by the inverse power.
     """
     out = np.empty(len(words.starts), U64)
+    codes = _BYTE_CODES[_LOWER] if any_case else _BYTE_CODES
     first = 0
     while first < len(out):
         at = words.starts[first]
@@ -93,7 +96,7 @@ def hash_words(text: np.ndarray, words: Words) -> np.ndarray:
         size = int(words.ends[last - 1] - at)
         powers, inverses = _powers(size)
         sums = np.zeros(size + 1, U64)
-        np.cumsum(_BYTE_CODES[_LOWER[text[at:at + size]]] * powers[:size], out=sums[1:])
+        np.cumsum(codes[text[at:at + size]] * powers[:size], out=sums[1:])
         start, end = words.starts[first:last] - at, words.ends[first:last] - at
         out[first:last] = mixed((sums[end] - sums[start]) * inverses[start] + (end - start).astype(U64))
         first = last

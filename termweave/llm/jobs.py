@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.llm import decontamination, exact_search, language, near_duplicates, personal_data, source_mix, toxicity, url_filter
+from termweave.lake import Lake
+from termweave.llm import decontamination, exact_search, language, near_duplicates, neighbour_graphs, personal_data, source_mix, toxicity, url_filter
 from termweave.sources.tables import source_table
 
 # Site policy: host, beginning of the path, verdict.
@@ -46,6 +47,13 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     return exact_search.search(vectors.where("id % 100 = 0"), vectors)
 
 
+def approximate_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five vectors nearest each fiftieth one, from graphs over all vectors."""
+    vectors = source_table(spark, source_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    index = Lake.fresh(spark, "neighbour-graphs").store(spark, neighbour_graphs.build_index(vectors), "gold", "index")
+    return neighbour_graphs.search_index(index, vectors.where("id % 50 = 0"))
+
+
 def leaked_benchmark_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, and which."""
     docs, items = source_table(spark, source_dir, "documents"), source_table(spark, source_dir, "benchmark")
