@@ -114,17 +114,26 @@ def summarize_personal_data(docs: DataFrame, id_col: str, text_col: str) -> Data
         F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("entities")).alias("spans"), "entities")
 
 
+def free_name(name: str, taken: list[str]) -> str:
+    """``name``, with as many underscores as it takes to differ from all names in use."""
+    used = {c.lower() for c in taken}
+    while name.lower() in used:
+        name += "_"
+    return name
+
+
 def replace_personal_data(docs: DataFrame, text_col: str) -> DataFrame:
     """All rows and columns, with confirmed personal data in the text replaced by its kind, as ``[EMAIL]``.
 
     Kinds are replaced one after the other, so that of two overlapping spans the earlier kind's
-    goes first and the rest is searched again. A null text stays null.
+    goes first and the rest is searched again. A null text stays null. Other columns keep their values, whatever their names.
     """
     order = docs.columns
+    found_col, between_col = free_name("_found", order), free_name("_between", order)
     for kind in (KINDS[0], BANK_ACCOUNT, KINDS[3], KINDS[2], KINDS[1]):
         found, between = _proposed(F.col(text_col), kind)
-        docs = docs.withColumns({"_found": found, "_between": between})
+        docs = docs.withColumns({found_col: found, between_col: between})
         tag = F.lit(f"[{kind.name.upper()}]")
-        parts = F.zip_with("_between", "_found", lambda gap, m: F.concat(gap, F.when(m.isNull(), F.lit("")).when(kind.confirmed(m), tag).otherwise(m)))
-        docs = docs.withColumn(text_col, F.when(F.size("_found") > 0, F.array_join(parts, "")).otherwise(F.col(text_col)))
+        parts = F.zip_with(between_col, found_col, lambda gap, m: F.concat(gap, F.when(m.isNull(), F.lit("")).when(kind.confirmed(m), tag).otherwise(m)))
+        docs = docs.withColumn(text_col, F.when(F.size(found_col) > 0, F.array_join(parts, "")).otherwise(F.col(text_col)))
     return docs.select(*order)

@@ -16,17 +16,11 @@ Repeated rows count as texts of their own. Without any words all targets are zer
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from termweave.lake import Lake
-from termweave.llm.flat_text import find_words, text_slices
 
 BLOCK_WORDS = 64
 SHARD_SLOTS = 4096
@@ -34,7 +28,7 @@ MAX_SHARDS = 10_000
 MAX_PASSES = 2
 GROUPS = 4096              # hashed groups of a source's texts, each laid out by one task
 SLOTS_PER_TASK = 500_000
-CUTS_AT_ONCE = 20_000
+_SPACE = r"[\x20\x09-\x0D]"
 _WORD = r"[^\x20\x09-\x0D]++"
 
 
@@ -149,28 +143,21 @@ def mix_sources(docs: DataFrame, id_col: str, text_col: str, source_col: str, we
 def cut_texts(docs: DataFrame, text_col: str, pieces_col: str) -> DataFrame:
     """A row for every piece of a text, with ``text_col`` cut down to it.
 
-    ``pieces_col`` lists a text's pieces as structs with ``from_word`` and ``words``; their fields
-    become columns. White space within a piece stays as it is.
+    ``pieces_col`` lists pieces that ``mix_sources`` gives for the text, as structs with ``from_word`` and ``words``; the
+    structs' fields become columns. White space within a piece stays as it is.
+
+    Blocks divide a text into a first piece, which ends with its block, and pieces of ``BLOCK_WORDS`` words. One
+    regular expression takes the first piece and another all others, so that a text is read once.
     """
     others = [c for c in docs.columns if c not in (text_col, pieces_col)]
-    fields = docs.schema[pieces_col].dataType.elementType
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in [docs.schema[text_col], *[docs.schema[c] for c in others], *fields])
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(text_col)
-            for first, text, offsets in text_slices(texts):
-                words, data = find_words(text, offsets), text.tobytes()
-                lists = batch.column(pieces_col).slice(first, len(offsets) - 1)
-                every, owners = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
-                for a in range(0, len(every), CUTS_AT_ONCE):
-                    pieces, owner = every.slice(a, CUTS_AT_ONCE), owners[a:a + CUTS_AT_ONCE]
-                    columns = pieces.flatten()
-                    from_word, count = (columns[fields.names.index(c)].to_numpy() for c in ("from_word", "words"))
-                    begin = words.rows[owner] + from_word
-                    cuts = [data[i:j] for i, j in zip(words.starts[begin].tolist(), words.ends[begin + count - 1].tolist())]
-                    rows = pa.array(owner.astype(np.int64) + first)
-                    yield pa.RecordBatch.from_arrays([pa.array(cuts, pa.binary()).cast(texts.type), *[batch.column(c).take(rows) for c in others], *columns],
-                                                     [text_col, *others, *fields.names])
-
-    return docs.mapInArrow(cut, schema)
+    fields = docs.schema[pieces_col].dataType.elementType.names
+    first = F.array_max(F.transform(pieces_col, lambda p: F.when(p["from_word"] > 0, (p["from_word"] - 1) % BLOCK_WORDS + 1).otherwise(p["words"])))
+    docs = docs.withColumn("_first", first)
+    head = F.format_string(f"^{_SPACE}*+{_WORD}(?:{_SPACE}++{_WORD}){{%d}}", F.col("_first") - 1)
+    docs = docs.withColumn("_head", F.call_function("regexp_extract", F.col(text_col), head, F.lit(0)))
+    docs = docs.withColumn("_rest", F.substring(F.col(text_col), F.length("_head") + 1, F.length(text_col)))
+    rest = F.regexp_extract_all("_rest", F.lit(f"{_WORD}(?:{_SPACE}++{_WORD}){{0,{BLOCK_WORDS - 1}}}+"), F.lit(0))
+    docs = docs.withColumn("_cuts", F.concat(F.array(F.regexp_replace("_head", f"^{_SPACE}+", "")), rest))
+    number = lambda p: F.when(p["from_word"] > 0, F.floor((p["from_word"] - F.col("_first")) / BLOCK_WORDS) + 2).otherwise(1).cast("int")
+    cut = F.transform(pieces_col, lambda p: F.struct(F.element_at("_cuts", number(p)).alias("cut"), p.alias("piece")))
+    return docs.select(*others, F.explode(cut).alias("_cut")).select(F.col("_cut.cut").alias(text_col), *others, *[f"_cut.piece.{f}" for f in fields])

@@ -59,3 +59,18 @@ def test_repeated_rows_and_missing_ids(spark):
     mixed = corpus_pipeline.mix(spark, docs, "").collect()
     assert sum(r.words for r in mixed) <= 2 * sum(len(t.split()) for _, t in rows)
     assert any(r.doc_id is None for r in mixed)
+
+
+def test_other_columns_keep_their_values(spark, tmp_path):
+    """Column names here are ones that steps use themselves."""
+    others = ["row", "score", "size", "n", "_found", "lang_pred", "document", "Taken", "other_0"]
+    text = lambda k: " ".join(f"word{k}x{i}" for i in range(70))
+    rows = [(i, text(i), "en", "a", 9, *[f"{c} {i}" for c in others]) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"`{c}` string" for c in others))
+    spark.createDataFrame([(1, "none of these words")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for _, stage in corpus_pipeline.STAGES:
+        result = stage(spark, docs, str(tmp_path))
+        got = result.collect()
+        assert result.columns[:len(docs.columns)] == docs.columns and len(got) >= 12
+        assert all(r[c] == f"{c} {r.doc_id}" for r in got for c in others)
+    assert {"size_", "taken_", "words"} <= set(result.columns)

@@ -52,6 +52,7 @@ def test_replaced_texts_hold_no_more(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, _found string")
     clean = replace_personal_data(docs, "text")
     assert clean.columns == docs.columns
+    assert {r._found for r in clean.collect()} == {"x"}
     rows = {r.doc_id: r.text for r in clean.collect()}
     assert rows[0] is None and rows[2] == TEXTS[2]
     assert rows[10] == "[EMAIL] " * 700
@@ -63,3 +64,8 @@ def test_positions_over_many_matches(spark, n):
     text = "".join(f"{'é' * (i % 7)} u{i}@h.org" for i in range(n))
     docs = spark.createDataFrame([(1, text)], "id long, t string")
     assert [(e.start, e.end) for e in find_personal_data(docs, "id", "t").first().entities] == [m.span() for m in re.finditer(PLAIN["email"], text)]
+
+
+def test_empty_table(spark):
+    docs = spark.createDataFrame([], "id long, t string")
+    assert find_personal_data(docs, "id", "t").count() == replace_personal_data(docs, "t").count() == 0
