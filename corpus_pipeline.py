@@ -5,11 +5,15 @@ left and the folder of source tables, and returns a DataFrame; all but the last
 ``documents``. ``run`` stores every step's result as Parquet in the shared folder and reads it
 back for the next, so that a lost executor costs one step's work at most.
 
-Steps tell rows apart by a hash of what is in them, so a ``doc_id`` may repeat or be null.
+Steps tell rows apart by a hash of what is in them, so a ``doc_id`` may repeat or be null. Columns beyond those of
+``documents`` pass through unchanged, whatever their names.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +22,31 @@ from termweave.llm.decontamination import find_benchmark_items
 from termweave.llm.jobs import MIX_SHARE, SOURCE_WEIGHTS
 from termweave.llm.language import UNKNOWN, identify_languages, learn_languages
 from termweave.llm.near_duplicates import group_near_duplicates
-from termweave.llm.personal_data import replace_personal_data
+from termweave.llm.personal_data import free_name, replace_personal_data
 from termweave.llm.source_mix import cut_texts, mix_sources
 from termweave.sources.tables import source_table
 
 CLEAR_LANGUAGE = 0.4       # least share of a text's leading language
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def with_other_columns(stage: Stage) -> Stage:
+    """A step that sees other columns under neutral names, so that they can't clash with its own.
+
+    A column that the step adds gives way: it gets underscores until its name is free.
+    """
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+        neutral = {c if c in COLUMNS else f"other_{i}": c for i, c in enumerate(docs.columns)}
+        result = stage(spark, docs.toDF(*neutral), source_dir)
+        names = []
+        for c in result.columns:
+            names.append(neutral.get(c) or free_name(c, [*docs.columns, *names]))
+        return result.toDF(*names)
+
+    return run_stage
 
 
 def join_once(rows: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -36,12 +60,14 @@ def join_once(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     return join("n = 1").unionByName(join("n > 1").dropDuplicates(["row"]))
 
 
+@with_other_columns
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents without a letter and those in which no language clearly leads."""
     languages = identify_languages(docs, "text", learn_languages(docs.select("text", "lang")), docs.columns)
     return languages.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= CLEAR_LANGUAGE)).select(*docs.columns)
 
 
+@with_other_columns
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Of near copies and repeated rows, keep one: a document with the smallest id."""
     rows = docs.withColumn("row", F.xxhash64("doc_id", "text"))
@@ -51,6 +77,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str
     return join_once(rows, first.select("row")).select(*docs.columns)
 
 
+@with_other_columns
 def drop_leaked_items(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item. The hint keeps whole texts from being sorted."""
     rows = docs.withColumn("row", F.xxhash64("doc_id", "text"))
@@ -58,11 +85,13 @@ def drop_leaked_items(spark: SparkSession, docs: DataFrame, source_dir: str) ->
     return rows.join(leaked.select("row").distinct().hint("shuffle_hash"), "row", "left_anti").select(*docs.columns)
 
 
+@with_other_columns
 def remove_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Replace personal data in texts by its kind; ``n_chars`` follows."""
     return replace_personal_data(docs, "text").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+@with_other_columns
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The words that the mixture takes: a row for every piece of a document that a slot holds.
 
