@@ -224,10 +224,14 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def build_index(rows: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """Graphs over all rows of a table with a long ``id`` and a ``vector``, one shard a row; store it before use."""
+    """Graphs over all rows of a table with a long ``id`` and a ``vector``, one shard a row; store it before use.
+
+    A shard takes long to build for its size, so shards are dealt to tasks by number, not packed by size.
+    """
     rows = Lake.fresh(rows.sparkSession, "neighbours").store(rows.sparkSession, _usable(rows), "vectors", "rows")
     shards = rows.groupBy("length").agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
     dealt = rows.join(shards, "length").withColumn("shard", F.pmod(F.xxhash64("id"), F.col("shards")))
+    dealt = dealt.repartition(4 * (rows.count() // shard_rows + 1), "length", "shard")
     return dealt.groupBy("length", "shard").applyInArrow(_index_shard, _INDEX)
 
 
