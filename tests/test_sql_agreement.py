@@ -3,7 +3,7 @@
 import pytest
 
 from compare import duck, rows_equal
-from termweave.plans import books, contracts, duckdb_sql, text_model
+from termweave.plans import books, contracts, duckdb_sql, reports, text_model, timelines
 
 CASES = [
     (contracts.parse_ints, duckdb_sql.PARSED_INTS_SQL),
@@ -42,6 +42,11 @@ CASES = [
     (books.book_tf_histogram, duckdb_sql.BOOK_TF_HISTOGRAM_SQL),
     (books.chapter_term_weights, duckdb_sql.CHAPTER_TERM_WEIGHTS_SQL),
     (books.book_top_terms, duckdb_sql.BOOK_TOP_TERMS_SQL),
+    (timelines.entity_track_record, timelines.ENTITY_TRACK_RECORD_SQL),
+    (timelines.entity_running_contracts, timelines.ENTITY_RUNNING_CONTRACTS_SQL),
+    (timelines.department_rolling_amount, timelines.DEPARTMENT_ROLLING_AMOUNT_SQL),
+    (reports.contract_totals_cube, reports.CONTRACT_TOTALS_CUBE_SQL),
+    (reports.contract_amount_percentiles, reports.CONTRACT_AMOUNT_PERCENTILES_SQL),
 ]
 
 
