@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from termweave.llm.decontamination import EDITS, edits_within, find_benchmark_items
 
 
@@ -60,3 +62,33 @@ def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b")], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")
     assert find_benchmark_items(docs, items, "doc_id", "text", "item_id", "text").count() == 0
     assert find_benchmark_items(docs.limit(0), items, "doc_id", "text", "item_id", "text").count() == 0
+
+
+@pytest.mark.parametrize("kind", ["replaced", "mixed"])
+def test_edits_up_to_the_limit(spark, kind):
+    """At every share of edited characters up to the limit, at least nine in ten items are found."""
+    rnd = random.Random(9)
+    items = [(i, prose(rnd, rnd.randint(18, 60))) for i in range(120)]
+    docs = []
+    for k, share in enumerate((0.05, 0.1, 0.15, 0.195)):
+        for i, text in items:
+            if kind == "mixed":
+                changed = edited(rnd, text, share)
+            else:
+                changed = list(text)
+                for at in rnd.sample(range(len(text)), int(share * len(text))):
+                    changed[at] = rnd.choice("abcdefghijklmnopqrstuvwxyz")
+                changed = "".join(changed)
+            docs.append((1000 * k + i, f"{prose(rnd, 40)} {changed} {prose(rnd, 40)}"))
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    got = find_benchmark_items(docs, spark.createDataFrame(items, "item_id long, text string"), "doc_id", "text", "item_id", "text").collect()
+    found = {(r.doc_id // 1000, r.item_id) for r in got if r.doc_id % 1000 == r.item_id}
+    assert len(got) == len(found)
+    assert all(sum(k == share for k, _ in found) >= 0.9 * len(items) for share in range(4)), [sum(k == share for k, _ in found) for share in range(4)]
+
+
+def test_short_items_word_for_word(spark):
+    items = [(1, "What is two plus two?"), (2, "what is it"), (3, "What  is two plus two?")]
+    docs = [(1, "so: what is\ntwo PLUS two? four"), (2, "what is two plus three?"), (3, "what is it"), (4, "What is two"), (5, "plus two?")]
+    got = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"), "doc_id", "text", "item_id", "text")
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in got.collect()) == [(1, 1, 0), (1, 3, 0)]
