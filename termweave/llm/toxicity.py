@@ -3,14 +3,17 @@
 The lexicon comes from labelled texts, at most about ``TRAINING_TEXTS`` of each label, chosen by a
 hash of the text. An entry is a word or a stem that toxic texts hold and others hardly ever do. What
 counts is how many different words follow it, so that copies of one text are no further evidence.
-Its weight is the chance that this is no accident, given how many words there are. Entries make a trie,
+Its weight is the chance that this is no accident, given how many words and stems there are. Entries make a trie,
 and a Levenshtein automaton runs over it: together they are one table of states and bytes that
 accepts every entry and every word one edit away, and all words of a batch pass through it at
-once. Words of clean texts that are that near by chance are learned too and left out.
+once. A lexicon of any size is split into blocks of ``BLOCK_ENTRIES`` with a table each. Words of clean texts that are that near by
+chance are learned too and left out. How many of them were seen only once tells how many more there are, and from that follows
+how much a misspelled term counts: nearly as much as an exact one, unless clean texts often come near by accident.
 
 A hit counts in full as an insult and less where the words around it quote or report it. A text's
 score is the chance that at least one hit is abuse. Texts are read whole; null and empty texts and
-those without a hit score 0.
+those without a hit score 0. Repeated rows get equal scores. Other columns are returned only if named, and none may
+be called ``score`` or ``hits``.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +31,16 @@ from pyspark.sql import functions as F
 from termweave.llm.flat_text import find_words, text_slices
 
 TRAINING_TEXTS = 8000
-SHORTEST = 4               # letters of an entry
+SHORTEST = 3               # letters of a word
+SHORTEST_STEM = 4
+LONGEST = 40               # letters of an entry
 FUZZY_FROM = 5             # letters from which a whole word may have one edit
-MISSPELLED = 0.6           # weight of a hit with an edit
+FUZZY_STEM_FROM = 7        # and a stem, which matches more by chance
+EXPECTED_MISSPELLED = 0.01     # share of toxic texts thought to hold a misspelled term, before looking
 REPORTED = 0.4             # weight of a hit that the words around it quote or report
 EXPECTED_TERMS = 50        # as many entries are thought to exist, before looking
 SURE = 0.9
-MOST_TERMS = 400
+BLOCK_ENTRIES = 400        # of one automaton
 CONTEXT = 48               # bytes before and after a hit
 _WORD = "[^a-z0-9\\x{80}-\\x{10FFFF}]+"
 _PLAIN = np.where(np.arange(256) < 128, 32, np.arange(256)).astype(np.uint8)
@@ -46,11 +52,20 @@ _QUOTES = (("\"", "\""), ("“", "”"), ("„", "“"), ("«", "»"), ("»", "
 
 @dataclass(frozen=True)
 class Lexicon:
-    """``weights`` by entry; a stem also accepts what follows it. ``innocent``: words near an entry in clean texts."""
+    """``weights`` by entry; a stem also accepts what follows it. ``innocent``: words near an entry in clean texts.
+
+    ``misspelled`` is what a hit with an edit counts, compared with an exact one: in a whole word, in a stem.
+    """
 
     weights: dict[str, float]
     stems: frozenset[str]
     innocent: frozenset[str] = frozenset()
+    misspelled: tuple[float, float] = (1.0, 1.0)
+
+    def automata(self) -> list[Automaton]:
+        entries = sorted(self.weights)
+        blocks = [entries[i:i + BLOCK_ENTRIES] for i in range(0, len(entries), BLOCK_ENTRIES)]
+        return [Automaton(replace(self, weights={e: self.weights[e] for e in block})) for block in blocks]
 
 
 class Automaton:
@@ -63,7 +78,7 @@ class Automaton:
         entries = [e.encode() for e in sorted(lexicon.weights)]
         weights = [lexicon.weights[e.decode()] for e in entries]
         stem = [e.decode() in lexicon.stems for e in entries]
-        fuzzy = [len(e) >= FUZZY_FROM and not s for e, s in zip(entries, stem)]
+        fuzzy = [len(e) >= (FUZZY_STEM_FROM if s else FUZZY_FROM) for e, s in zip(entries, stem)]
         alphabet = sorted({c for e in entries for c in e})
 
         def closed(places: set) -> frozenset:
@@ -94,13 +109,15 @@ class Automaton:
                 row[c] = reach(c)
             rows[numbers[state]] = row
         self.table = np.stack([rows[i] for i in range(len(rows))])
-        self.exact, self.near = np.zeros(len(rows)), np.zeros(len(rows))
+        self.exact, self.near, self.near_word = np.zeros(len(rows)), np.zeros(len(rows)), np.zeros(len(rows), bool)
         for state, i in numbers.items():
             for e, at, edits in state:
                 if at == len(entries[e]):
-                    side = self.near if edits else self.exact
-                    side[i] = max(side[i], weights[e])
-        self.live = self.table.any(axis=1)
+                    if edits:
+                        self.near[i] = max(self.near[i], weights[e] * lexicon.misspelled[stem[e]])
+                        self.near_word[i] |= not stem[e]
+                    else:
+                        self.exact[i] = max(self.exact[i], weights[e])
 
     def run(self, text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The state that each word ends in."""
@@ -124,18 +141,38 @@ def _reported(text: bytes, start: int, end: int) -> bool:
                for a, b in _QUOTES)
 
 
-def _hits(automaton: Automaton, innocent: frozenset[str], text: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-    """(row, start, end, weight) of every word that the automaton accepts."""
+def _hits(automata: list[Automaton], innocent: frozenset[str], text: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+    """(row, start, end, weight) of every word that an automaton accepts."""
     plain = _PLAIN[text]
     words = find_words(plain, offsets)
-    states = automaton.run(plain, words.starts, words.ends)
-    hit = np.flatnonzero((automaton.exact[states] > 0) | (automaton.near[states] > 0))
+    exact, near = np.zeros(len(words.starts)), np.zeros(len(words.starts))
+    for automaton in automata:
+        states = automaton.run(plain, words.starts, words.ends)
+        exact, near = np.maximum(exact, automaton.exact[states]), np.maximum(near, automaton.near[states])
+    hit = np.flatnonzero((exact > 0) | (near > 0))
     rows = np.searchsorted(offsets, words.starts[hit], side="right") - 1
-    for i, row in zip(hit, rows):
+    for i, row in zip(hit.tolist(), rows.tolist()):
         start, end = int(words.starts[i]), int(words.ends[i])
-        exact = automaton.exact[states[i]]
-        if exact or plain[start:end].tobytes().decode(errors="replace") not in innocent:
-            yield int(row), start, end, exact or automaton.near[states[i]] * MISSPELLED
+        if exact[i] or plain[start:end].tobytes().decode(errors="replace") not in innocent:
+            yield row, start, end, float(exact[i] or near[i])
+
+
+def _near_words(automata: list[Automaton]):
+    """Which words are near an entry without being one, and whether near a whole word or just a stem."""
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, text, offsets in text_slices(batch.column(0)):
+                plain, kinds, exact = _PLAIN[text], np.zeros((2, len(offsets) - 1), bool), np.zeros(len(offsets) - 1, bool)
+                for automaton in automata:
+                    states = automaton.run(plain, offsets[:-1], offsets[1:])
+                    exact |= automaton.exact[states] > 0
+                    kinds |= np.stack([automaton.near_word[states], automaton.near[states] > 0])
+                rows = np.flatnonzero(kinds[1] & ~exact)
+                columns = [batch.column(i).slice(first).take(pa.array(rows)) for i in range(3)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(~kinds[0][rows])], ["word", "bad", "good", "stem"])
+
+    return near
 
 
 def learn_lexicon(texts: DataFrame) -> Lexicon:
@@ -152,41 +189,48 @@ def learn_lexicon(texts: DataFrame) -> Lexicon:
     pairs = chosen.select("toxic", F.inline(pairs)).where(F.length("word") >= SHORTEST)
     pairs = pairs.groupBy("word", "next").agg(F.max("toxic").alias("bad"), F.max(1 - F.col("toxic")).alias("good"))
     counts = pairs.groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).persist()
-    lengths = F.sequence(F.lit(SHORTEST), F.least(F.length("word"), F.lit(16)))
+    lengths = F.sequence(F.lit(SHORTEST), F.least(F.length("word"), F.lit(LONGEST)))
     stems = counts.select("word", "bad", "good", F.explode(F.transform(lengths, lambda n: F.substring(F.col("word"), F.lit(1), n))).alias("stem"))
     stems = stems.groupBy("stem").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"), F.sum(F.when(F.col("word") == F.col("stem"), F.col("bad")).otherwise(0)).alias("whole"))
     sampled = {k: n * min(1.0, TRAINING_TEXTS / n) for k, n in known.items()}
     rare = math.log(sampled[1] / (sampled[1] + sampled.get(0, 0) + 1))       # log chance that a text with a word is toxic by accident
-    prior = math.log(EXPECTED_TERMS / max(counts.count(), 2 * EXPECTED_TERMS))
+    tried = counts.agg(F.coalesce(F.sum(F.size(lengths)), F.lit(0))).first()[0]
+    prior = math.log(EXPECTED_TERMS / max(tried, 2 * EXPECTED_TERMS))
     sure = (F.col("bad") * -rare + prior > math.log(SURE / (1 - SURE))) & (F.col("good") <= 0.02 * F.col("bad"))
-    found = {r.stem: r for r in stems.where(sure).orderBy(F.desc("bad"), "stem").limit(MOST_TERMS * 16).collect()}
+    sure &= (F.length("stem") >= SHORTEST_STEM) | (F.col("whole") >= 0.8 * F.col("bad"))
+    # The sample bounds how many there are.
+    found = {r.stem: r for r in stems.where(sure).collect()}
+    following: dict[str, list[str]] = {}
+    for stem in sorted(found):
+        following.setdefault(stem[:-1], []).append(stem)
     weights, whole = {}, set()
-    for stem in found:
+    for stem in sorted(found):
         if stem[:-1] in found:
             continue
-        while longer := [s for s in found if s[:-1] == stem and found[s].bad >= 0.95 * found[stem].bad]:
+        while longer := [s for s in following.get(stem, ()) if found[s].bad >= 0.95 * found[stem].bad]:
             stem = longer[0]
         weights[stem] = 1 / (1 + math.exp(min(found[stem].bad * rare - prior, 50)))
         if found[stem].whole >= 0.8 * found[stem].bad:
             whole.add(stem)
-    weights = dict(sorted(weights.items(), key=lambda w: (-found[w[0]].bad, w[0]))[:MOST_TERMS])
     lexicon = Lexicon(weights, frozenset(set(weights) - whole))
-    automaton = Automaton(lexicon)
+    schema = "word string, bad long, good long, stem boolean"
+    near = counts.select("word", "bad", "good").mapInArrow(_near_words(lexicon.automata()), schema).collect()
+    counts.unpersist()
 
-    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, text, offsets in text_slices(batch.column(0)):
-                rows = sorted({row for row, *_ in _hits(automaton, frozenset(), text, offsets)})
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first).take(pa.array(rows, pa.int64())).cast(pa.string())], ["word"])
+    def counts_for(stem: bool) -> float:
+        """The chance that a word near an entry, but not seen in clean texts, is meant as one.
 
-    innocent = counts.where("good > 0").select("word").mapInArrow(near, "word string").collect()
-    counts.unpersist()
-    return Lexicon(lexicon.weights, lexicon.stems, frozenset(r.word for r in innocent))
+        As many such words are still to come from clean texts as were seen once in them (Good and Turing).
+        """
+        meant = EXPECTED_MISSPELLED * sampled[1] + sum(r.bad for r in near if r.stem == stem and not r.good)
+        return meant / (meant + sum(r.stem == stem and r.good == 1 and not r.bad for r in near))
+
+    return replace(lexicon, innocent=frozenset(r.word for r in near if r.good), misspelled=(counts_for(False), counts_for(True)))
 
 
 def score_toxicity(docs: DataFrame, text_col: str, lexicon: Lexicon, keep: list[str]) -> DataFrame:
     """The columns named in ``keep``, ``score`` (0 to 1) and ``hits``, as ``start:end`` in bytes, for every row."""
-    automaton = Automaton(lexicon)
+    automata = lexicon.automata()
     texts = docs.select(F.col(text_col).alias("_text"), *[F.col(c).alias(f"_{i}") for i, c in enumerate(keep)])
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema[1:]] + ["score double", "hits array<string>"])
 
@@ -194,7 +238,7 @@ def score_toxicity(docs: DataFrame, text_col: str, lexicon: Lexicon, keep: list[
         for batch in batches:
             for first, text, offsets in text_slices(batch.column(0)):
                 clean, hits = np.ones(len(offsets) - 1), [[] for _ in range(len(offsets) - 1)]
-                for row, start, end, weight in _hits(automaton, lexicon.innocent, text, offsets):
+                for row, start, end, weight in _hits(automata, lexicon.innocent, text, offsets):
                     low, high = max(int(offsets[row]), start - CONTEXT), min(int(offsets[row + 1]), end + CONTEXT)
                     reported = _reported(text[low:high].tobytes(), start - low, end - low)
                     clean[row] *= 1 - weight * (REPORTED if reported else 1)

@@ -68,3 +68,44 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "grumble", None), (2, None, 1), (3, "x", 0)], "id long, text string, toxic int")
     lexicon = learn_lexicon(docs)
     assert not lexicon.weights and {r.score for r in score_toxicity(docs, "text", lexicon, ["id"]).collect()} == {0.0}
+
+
+def test_scores_equal_a_plain_scorer(spark):
+    """Over 2,000 entries in several automata, with one edit allowed, score like a loop over all of them."""
+    rnd = random.Random(12)
+    word = lambda low, high: "".join(rnd.choice("aeioubdgklmnprstvz") for _ in range(rnd.randint(low, high)))
+    weights = {word(3, 11): round(rnd.uniform(0.9, 1), 3) for _ in range(2000)}
+    stems = frozenset(e for e in weights if len(e) > 4 and rnd.random() < 0.2)
+    lexicon = Lexicon(weights, stems, misspelled=(0.9, 0.8))
+    entries, docs = sorted(weights), []
+    for i in range(40):
+        words = [word(2, 9) for _ in range(3)]
+        for _ in range(i % 3):
+            entry = rnd.choice(entries)
+            letters = list(entry)
+            if rnd.random() < 0.6:
+                letters[rnd.randrange(len(letters))] = rnd.choice(["", "e", "rr"])
+            words.append("".join(letters) + (word(1, 4) if entry in stems else ""))
+        docs.append((i, " ".join(words)))
+
+    def weight(word):
+        best, near = 0, 0
+        for e, w in weights.items():
+            stem = e in stems
+            starts = [word[:n] for n in range(len(e) - 1, len(e) + 2)] if stem else [word]
+            if word == e or stem and word.startswith(e):
+                best = max(best, w)
+            elif len(e) >= (7 if stem else 5) and abs(len(e) - len(starts[0])) < 2 and min(distance(e, s) for s in starts) <= 1:
+                near = max(near, w * (0.8 if stem else 0.9))
+        return best or near
+
+    got = {r.id: r.score for r in score_toxicity(spark.createDataFrame(docs, "id long, t string"), "t", lexicon, ["id"]).collect()}
+    for i, text in docs:
+        assert abs(got[i] - (1 - np.prod([1 - weight(w) for w in text.split()]))) < 1e-9, text
+
+
+def test_one_misspelling_is_enough(spark):
+    lexicon = learn_lexicon(spark.createDataFrame(texts(400, 1), "id long, text string, toxic int"))
+    docs = ["you grumbble", "such blergwrt", "he is grumblee", "kamo rite", "a crumble"]
+    got = {r.t: r.score for r in score_toxicity(spark.createDataFrame([(t,) for t in docs], "t string"), "t", lexicon, ["t"]).collect()}
+    assert [got[t] >= 0.7 for t in docs] == [True, True, True, False, False]
