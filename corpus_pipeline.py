@@ -40,11 +40,12 @@ def with_other_columns(stage: Stage) -> Stage:
     @wraps(stage)
     def run_stage(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
         neutral = {c if c in COLUMNS else f"other_{i}": c for i, c in enumerate(docs.columns)}
-        result = stage(spark, docs.toDF(*neutral), source_dir)
+        # Renamed only where needed: Spark shuffles a renamed table twice where it is joined twice.
+        result = stage(spark, docs if [*neutral] == docs.columns else docs.toDF(*neutral), source_dir)
         names = []
         for c in result.columns:
             names.append(neutral.get(c) or free_name(c, [*docs.columns, *names]))
-        return result.toDF(*names)
+        return result if names == result.columns else result.toDF(*names)
 
     return run_stage
 
