@@ -1,4 +1,4 @@
-"""Column profiles, fixed-width histograms, natural breaks and cheap distinct counts.
+"""Column profiles, fixed-width histograms and cheap distinct counts.
 
 Each profile is one aggregate pass: every statistic of every column is computed together and
 the one-row result is unpivoted with ``inline``. Quartiles use ``percentile_approx``, a mergeable
@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,85 +62,6 @@ def tf_histogram(weights: DataFrame, doc: str | Sequence[str], width_inverse: in
     return binned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("tokens"))
 
 
-# ------------------------------------------------------------------------ natural breaks
-
-def fisher_breaks(values: Sequence[float], weights: Sequence[float], k: int) -> list[float]:
-    """Upper bounds of the ``k`` classes minimising the within-class sum of squares.
-
-    ``values`` are distinct and sorted; ``weights`` count how often each occurs. With ``k`` or
-    fewer values each value is its own class. Fisher's exact dynamic programme: the best start of
-    the last class never moves left as its end moves right, so each layer is solved by halving,
-    in O(k n log n) time. Sums are kept around the mean in extended precision.
-    """
-    x = np.asarray(values, dtype=np.longdouble)
-    w = np.asarray(weights, dtype=np.longdouble)
-    n = len(x)
-    if n <= k:
-        return [float(v) for v in x]
-    x = x - (w * x).sum() / w.sum()
-    sw, s1, s2 = (np.concatenate(([0], np.cumsum(v))) for v in (w, w * x, w * x * x))
-
-    def cost(start: np.ndarray | int, end: int | np.ndarray) -> np.ndarray:
-        """Squared deviations within the class of values start..end."""
-        total = s1[end + 1] - s1[start]
-        return np.maximum(s2[end + 1] - s2[start] - total * total / (sw[end + 1] - sw[start]), 0)
-
-    best, back = cost(0, np.arange(n)), []
-    for c in range(1, k):
-        now, starts = np.full(n, np.inf, np.longdouble), np.zeros(n, dtype=np.int64)
-        open_ranges = [(c, n - 1, c, n - 1)]
-        while open_ranges:
-            low, high, first, last = open_ranges.pop()
-            if low > high:
-                continue
-            j = (low + high) // 2
-            s = np.arange(first, min(last, j) + 1)
-            totals = best[s - 1] + cost(s, j)
-            at = int(np.argmin(totals))
-            now[j], starts[j] = totals[at], s[at]
-            open_ranges += [(low, j - 1, first, s[at]), (j + 1, high, s[at], last)]
-        best = now
-        back.append(starts)
-    ends, j = [n - 1], n - 1
-    for starts in reversed(back):
-        j = int(starts[j]) - 1
-        ends.append(j)
-    return [float(values[e]) for e in reversed(ends)]
-
-
-def natural_break_bounds(df: DataFrame, value: str, k: int = 5,
-                         weight: str | None = None) -> list[float]:
-    """Fisher natural-break upper bounds of a column, equal values sharing a class.
-
-    Spark reduces the column to its distinct values and their row counts (or summed
-    ``weight``); only that summary, bounded by the column's domain, reaches the driver.
-    """
-    w = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    summary = (df.where(F.col(value).isNotNull()).groupBy(value).agg(w.alias("_w"))
-               .orderBy(value).collect())
-    return fisher_breaks([float(r[0]) for r in summary], [float(r[1]) for r in summary], k)
-
-
-def break_class(c: Column, bounds: Sequence[float]) -> Column:
-    """Class number (1 = lowest) of a value given the classes' inclusive upper bounds."""
-    if not bounds:
-        return F.lit(None).cast("int")
-    out = None
-    for i, b in enumerate(bounds[:-1], start=1):
-        cond = c.cast("double") <= F.lit(float(b))
-        out = F.when(cond, F.lit(i)) if out is None else out.when(cond, F.lit(i))
-    last = F.lit(len(bounds))
-    return (last if out is None else out.otherwise(last)).cast("int")
-
-
-def classify_natural_breaks(df: DataFrame, value: str, k: int = 5,
-                            weight: str | None = None, out_col: str = "break_class") -> DataFrame:
-    """Add ``break_class`` for ``value`` from its natural breaks; NULL values get NULL."""
-    bounds = natural_break_bounds(df, value, k, weight)
-    return df.withColumn(out_col, F.when(F.col(value).isNotNull(),
-                                         break_class(F.col(value), bounds)))
-
-
 # ----------------------------------------------------------------------- distinct counts
 
 def approx_distinct(c: Column | str, lg_k: int = 14) -> Column:

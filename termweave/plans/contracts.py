@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from termweave.functions import cleaning as C
 from termweave.lake import Lake
 from termweave.operators.cleaning import ColumnDictionary, clean_table, cleaning_losses
-from termweave.operators.profiling import classify_natural_breaks
+from termweave.operators.breaks import classify_natural_breaks
 from termweave.operators.profiling import profile_columns as profile_numeric
 from termweave.operators.ranking import top_n
 from termweave.sources.tables import source_table

@@ -1,60 +1,10 @@
-"""Natural breaks against brute force, histogram bins, profiles and distinct estimates."""
+"""Histogram bins, profiles and distinct estimates."""
 
-import itertools
-
-import pytest
 from pyspark.sql import functions as F
 
 from termweave.operators import profiling
 
 
-def brute_sse(values, weights, k):
-    best = None
-    n = len(values)
-    for cuts in itertools.combinations(range(1, n), k - 1):
-        bounds = (0,) + cuts + (n,)
-        sse = 0.0
-        for a, b in zip(bounds, bounds[1:]):
-            w = weights[a:b]
-            x = values[a:b]
-            mean = sum(wi * xi for wi, xi in zip(w, x)) / sum(w)
-            sse += sum(wi * (xi - mean) ** 2 for wi, xi in zip(w, x))
-        best = sse if best is None else min(best, sse)
-    return best
-
-
-def sse_of(values, weights, bounds):
-    sse = 0.0
-    lo = float("-inf")
-    for b in bounds:
-        idx = [i for i, v in enumerate(values) if lo < v <= b]
-        w = [weights[i] for i in idx]
-        x = [values[i] for i in idx]
-        mean = sum(wi * xi for wi, xi in zip(w, x)) / sum(w)
-        sse += sum(wi * (xi - mean) ** 2 for wi, xi in zip(w, x))
-        lo = b
-    return sse
-
-
-@pytest.mark.parametrize("seed", range(6))
-def test_fisher_breaks_are_optimal(seed):
-    import random
-    rng = random.Random(seed)
-    values = sorted(set(round(rng.uniform(0, 1e9) if seed % 2 else rng.uniform(0, 50), 3)
-                        for _ in range(11)))
-    weights = [rng.randint(1, 5) for _ in values]
-    bounds = profiling.fisher_breaks(values, weights, 5)
-    assert len(bounds) == 5
-    assert sse_of(values, weights, bounds) == pytest.approx(brute_sse(values, weights, 5),
-                                                            rel=1e-9, abs=1e-6)
-
-
-def test_few_values_each_own_class(spark):
-    df = spark.createDataFrame([(3,), (1,), (3,), (2,)], "v int")
-    got = {r.v: r.break_class for r in profiling.classify_natural_breaks(df, "v").collect()}
-    assert got == {1: 1, 2: 2, 3: 3}
-
-
 def test_histogram_edges_are_exact(spark):
     w = spark.createDataFrame([("d", 1, 10000), ("d", 3, 10000), ("d", 2, 10001), ("d", 9, 10000),
                                ("d", 50, 100)], "doc string, n bigint, total bigint")
@@ -77,9 +27,3 @@ def test_distinct_estimate_exact_when_small(spark):
 def test_bin_edges_are_exact(spark):
     row = spark.createDataFrame([(602, 2_006_667)], "n long, total long")
     assert row.select(profiling.fixed_width_bin(F.col("n"), F.col("total"), 10_000, 10)).first()[0] == 3
-
-
-def test_breaks_of_many_values():
-    """Five dense runs of values with gaps between them: the gaps are the best breaks."""
-    values = [run * 1_000_000 + i for run in range(5) for i in range(10_000)]
-    assert profiling.fisher_breaks(values, [1.0] * len(values), 5) == [run * 1_000_000 + 9_999 for run in range(5)]
