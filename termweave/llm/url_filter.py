@@ -44,10 +44,11 @@ def _bits(key: Column) -> Column:
 def bloom_words(keys: DataFrame, words: int) -> DataFrame:
     """One row: an array of the filter's words, from a table with one column of addresses."""
     key = F.col(keys.columns[0])
-    return (keys.groupBy(_block(key, words).alias("block")).agg(F.bit_or(_bits(key)).alias("word"))
-            .agg(F.map_from_entries(F.collect_list(F.struct("block", "word"))).alias("filled"))
-            .select(F.transform(F.sequence(F.lit(0), F.lit(words - 1)),
-                                lambda i: F.coalesce(F.try_element_at("filled", i), F.lit(0).cast("long"))).alias("words")))
+    filled = keys.select(_block(key, words).alias("block"), _bits(key).alias("bits"))
+    empty = keys.sparkSession.range(words).select(F.col("id").cast("int"), F.lit(0).cast("long"))
+    return (filled.union(empty).groupBy("block").agg(F.bit_or("bits").alias("word"))
+            .agg(F.sort_array(F.collect_list(F.struct("block", "word"))).alias("blocks"))
+            .select(F.col("blocks.word").alias("words")))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str, url_col: str, default: str = "allow") -> DataFrame:
