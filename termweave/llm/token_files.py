@@ -7,10 +7,14 @@ tells where the document began that a block's first separator closes, and how ma
 
 A document may be empty, span any number of blocks, or lack its separator at the end of a file
 (``closed`` is false then). Empty files have no documents; bytes after the last whole id are ignored.
+
+Tasks open files through Arrow. Spark's ``s3a://`` and ``s3n://`` addresses are read as ``s3://``, with the
+credentials that Arrow finds on the executors.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,13 +29,18 @@ from termweave.lake import Lake
 BLOCK_TOKENS = 1 << 20
 
 
+def arrow_address(path: str) -> str:
+    """The address under which Arrow knows a file that Spark lists."""
+    return re.sub(r"^s3[an]://", "s3://", path)
+
+
 def _separators(separator: int, width: int, block_tokens: int):
     """Per separator: its place in the file, and the place after the separator before it in the same block."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, length, block in zip(*(c.to_pylist() for c in batch.columns)):
-                system, name = fs.FileSystem.from_uri(path)
+                system, name = fs.FileSystem.from_uri(arrow_address(path))
                 first, tokens = block * block_tokens, length // width
                 count = min(block_tokens, tokens - first)
                 with system.open_input_file(name) as file:

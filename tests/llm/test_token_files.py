@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from termweave.llm.token_files import count_tokens
+from termweave.llm.token_files import count_tokens, arrow_address
 
 
 @pytest.mark.parametrize("width", [2, 4])
@@ -25,3 +25,7 @@ def test_documents_across_blocks(spark, tmp_path, width):
             own = [r for r in rows if r.file == name]
             assert [r.document for r in own] == list(range(len(sizes))) and [(r.n_tokens, r.closed) for r in own] == sizes
             assert [r.first_token for r in own] == [sum(n + 1 for n, _ in sizes[:i]) for i in range(len(sizes))]
+
+
+def test_object_store_addresses():
+    assert [arrow_address(p) for p in ("s3a://b/s3a://x", "s3n://b/k", "file:/a/s3a.bin")] == ["s3://b/s3a://x", "s3://b/k", "file:/a/s3a.bin"]
