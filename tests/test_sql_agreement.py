@@ -3,7 +3,7 @@
 import pytest
 
 from compare import duck, rows_equal
-from termweave.plans import books, contracts, duckdb_sql, reports, text_model, timelines
+from termweave.plans import books, contracts, descriptions, duckdb_sql, reports, text_model, timelines
 
 CASES = [
     (contracts.parse_ints, duckdb_sql.PARSED_INTS_SQL),
@@ -45,6 +45,7 @@ CASES = [
     (timelines.entity_track_record, timelines.ENTITY_TRACK_RECORD_SQL),
     (timelines.entity_running_contracts, timelines.ENTITY_RUNNING_CONTRACTS_SQL),
     (timelines.department_rolling_amount, timelines.DEPARTMENT_ROLLING_AMOUNT_SQL),
+    (descriptions.addition_terms, descriptions.ADDITION_TERMS_SQL),
     (reports.contract_totals_cube, reports.CONTRACT_TOTALS_CUBE_SQL),
     (reports.contract_amount_percentiles, reports.CONTRACT_AMOUNT_PERCENTILES_SQL),
 ]
