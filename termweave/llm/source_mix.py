@@ -131,7 +131,7 @@ def mix_sources(docs: DataFrame, id_col: str, text_col: str, source_col: str, we
     pieces = pieces.withColumn("from_word", begin - F.col("first")) \
         .withColumn("words", F.least(F.col("first") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS) - begin)
     # Spark takes the slots for as small as the counts they come from and would broadcast them; they grow with the texts.
-    slots = mixture_slots(targets, seed)
+    slots = mixture_slots(targets, seed).hint("merge")
     times = slots.groupBy("number", "block").agg(F.count("*").alias("times")).hint("merge")
     given = (pieces.join(times, ["number", "block"], "left")
              .groupBy("number", "group", "place", "id", "size", "source_size", "target")

@@ -58,7 +58,7 @@ def test_mixture(spark):
 
 def test_slots_are_never_broadcast(spark, capsys):
     docs = spark.createDataFrame([(i, "w " * 200, "a") for i in range(20)], "doc_id long, text string, source string")
-    for table in mix_sources(docs, "doc_id", "text", "source", [1], 1.5)[:1]:
+    for table in mix_sources(docs, "doc_id", "text", "source", [1], 1.5):
         table.explain()
         joins = [line for line in capsys.readouterr().out.splitlines() if "Join [number#" in line and ", block#" in line]
         assert joins and all("SortMergeJoin" in join for join in joins)
