@@ -94,7 +94,8 @@ def search(queries: DataFrame, rows: DataFrame, k: int = 10) -> DataFrame:
     dealt = lambda df, n, name, *more: (df.withColumn("length", F.size("vector")).groupBy("length", F.pmod(F.xxhash64("id"), F.lit(n)).alias(name))
                                         .agg(F.collect_list(F.struct("id", "vector", *more)).alias(f"{name}s")))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-    of_rows = dealt(rows, row_blocks, "row").select("length", "row", "rows", every(query_blocks).alias("query"))
+    # Spark takes repeated blocks for as small as one copy and would broadcast all copies of the queries.
+    of_rows = dealt(rows, row_blocks, "row").select("length", "row", "rows", every(query_blocks).alias("query")).hint("merge")
 
     def pairs(asked: DataFrame, *more: str) -> DataFrame:
         blocks = dealt(asked, query_blocks, "query", *more).withColumnRenamed("querys", "queries")

@@ -38,3 +38,10 @@ def test_matches_equal_all_scores(spark, monkeypatch, blocks):
 def test_empty_table(spark):
     vectors = spark.createDataFrame([], "id long, vector array<long>")
     assert es.search(vectors, vectors).count() == 0
+
+
+def test_blocks_are_never_broadcast(spark, capsys):
+    vectors = spark.range(50).select("id", F.array("id", F.lit(1).cast("long")).alias("vector"))
+    es.search(vectors.where("id % 10 = 0"), vectors).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [length#" in line]
+    assert joins and all("SortMergeJoin" in join for join in joins)
