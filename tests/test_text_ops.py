@@ -27,6 +27,15 @@ def test_row_counts_sum_to_document_counts(spark):
     assert summed == direct == {("a", "casa"): 4, ("a", "perro"): 2, ("b", "gato"): 2}
 
 
+def test_row_counts_clean_each_text_before_its_tokens_become_rows(spark, capsys):
+    rows = spark.createDataFrame([("1", "casa perro")], "uid string, t string")
+    counting.row_token_counts(rows, "t", ["de"]).explain()
+    above, below = capsys.readouterr().out.split("Generate inline")
+    assert "regexp_replace" not in above
+    # The text column and the bag each clean the text, and nothing else does.
+    assert below.count("regexp_replace") <= 2
+
+
 def test_concat_documents_order(spark):
     rows = spark.createDataFrame([("b", "x", "Dos"), ("a", "x", "Uno!"), ("c", "x", None),
                                   ("a", "y", None)], "uid string, d string, t string")
