@@ -83,3 +83,15 @@ def test_training_with_scores_matches_score_tables(spark, small_dir):
         want = Counter((scheme, r.uid, round(r.score, 9)) for r in
                        text_model.attach_scores(training, scores).collect())
         assert Counter({k: v for k, v in got.items() if k[0] == scheme}) == want
+
+
+def test_training_with_scores_cleans_the_extract_once(spark, small_dir):
+    files = text_model.training_with_scores(spark, small_dir).inputFiles()
+    assert files and not [f for f in files if "contracts_raw" in f]
+
+
+def test_equal_rows_and_scores_are_attached_once(spark):
+    rows = spark.createDataFrame([("a", "x"), ("a", "x"), ("a", None), ("b", "y")], "uid string, text string")
+    scores = spark.createDataFrame([("a", 0.5), ("a", 0.5), ("a", 2.0)], "uid string, score double")
+    got = Counter(tuple(r) for r in text_model.attach_scores(rows, scores).collect())
+    assert got == Counter([("a", "x", 1.5), ("a", "x", 3.0), ("a", None, 1.5), ("a", None, 3.0)])
