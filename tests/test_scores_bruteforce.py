@@ -5,6 +5,8 @@ from collections import Counter
 import pytest
 
 from compare import duck
+from pyspark.sql import functions as F
+
 from termweave.plans import duckdb_sql, text_model
 
 
@@ -95,3 +97,11 @@ def test_equal_rows_and_scores_are_attached_once(spark):
     scores = spark.createDataFrame([("a", 0.5), ("a", 0.5), ("a", 2.0)], "uid string, score double")
     got = Counter(tuple(r) for r in text_model.attach_scores(rows, scores).collect())
     assert got == Counter([("a", "x", 1.5), ("a", "x", 3.0), ("a", None, 1.5), ("a", None, 3.0)])
+
+
+def test_more_contracts_give_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(text_model, "TASK_ROWS", 50)
+    rows = spark.range(2000).select(F.col("id").cast("string").alias("uid"), F.repeat(F.lit("text "), 20).alias("text"))
+    scores = rows.select("uid", F.lit(0.5).alias("score"))
+    joined = text_model.attach_scores(rows, scores).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in joined) == 2000 and max(r["count"] for r in joined) < 100
